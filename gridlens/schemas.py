@@ -104,5 +104,15 @@ API_RESPONSES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Per dataset, area and day, the fetch whose rows the store holds; the
+# streaming load uses it so that a late, older fetch never replaces a newer one.
+LOAD_MARKS_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("geo_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("response_id", T.LongType()),
+])
+
 # Longest label the stored tables accept.
 MAX_LABEL_LENGTH = 100

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridlens.schemas import (API_RESPONSES_SCHEMA, AUDIT_LOG_SCHEMA, FACT_TABLES)
+from gridlens.schemas import (API_RESPONSES_SCHEMA, AUDIT_LOG_SCHEMA, FACT_TABLES,
+                              LOAD_MARKS_SCHEMA)
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,6 +29,8 @@ def schema_of(name: str) -> T.StructType:
         return AUDIT_LOG_SCHEMA
     if name == "api_responses":
         return API_RESPONSES_SCHEMA
+    if name == "load_marks":
+        return LOAD_MARKS_SCHEMA
     raise KeyError(f"unknown table {name!r}")
 
 
