@@ -99,28 +99,30 @@ def replace_days(stored: DataFrame, batch: DataFrame, cleared: DataFrame,
     return kept.unionByName(batch.select(*columns, F.lit(True).alias("from_batch")))
 
 
-def number_rows(df: DataFrame, order: list[str | Column], base: int | Column, path: str,
-                name: str = "id") -> DataFrame:
-    """Give rows distinct ids base+1, base+2, ... in `order` without a
-    global window.
-
-    Rows are range partitioned and sorted on `order` (sampled bounds split a
-    dominant key range over several tasks), staged with their partition
-    index and position, and offset by the row counts of the preceding
-    partitions. The offsets table has one row per partition, a bound that
-    does not grow with the rows, so it is broadcast.
+def number_rows(df: DataFrame, order: str, base: int | Column, name: str = "id") -> DataFrame:
+    """Give rows distinct ids above `base` that never decrease as `order`
+    (a day, say) increases, without a global sort or window over the rows.
+
+    Within each input partition, rows are sorted on `order` and numbered by
+    position; each (order value, partition) block then gets an offset equal
+    to the rows of all earlier blocks. The blocks table has one row per
+    order value and partition, a bound set by the calendar span and the
+    partition count rather than by the rows. `df` must read the same rows
+    into the same partitions when recomputed, as a Parquet scan does.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    staged = stage(ordered.select("*", F.spark_partition_id().alias("_pid"),
-                                  F.monotonically_increasing_id().alias("_mid")), path)
-    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_pid", "_m0", F.coalesce(before, F.lit(0)).alias("_before"))
+    d = (df.sortWithinPartitions(order)
+         .withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id()))
+    blocks = d.groupBy(order, "_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                          F.min("_mid").alias("_m0"))
+    before = F.sum("_n").over(Window.orderBy(F.col(order).asc_nulls_first(), "_pid")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select(F.col(order).alias("_key"), F.col("_pid").alias("_part"), "_m0",
+                            F.coalesce(before, F.lit(0)).alias("_before"))
     base_col = base if isinstance(base, Column) else F.lit(int(base))
-    out = staged.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(name, (base_col + F.col("_before") + (F.col("_mid") - F.col("_m0")) + 1)
-                         .cast("bigint"))
-    return out.drop("_pid", "_mid", "_m0", "_before")
+    out = d.join(offsets, F.col(order).eqNullSafe(F.col("_key")) & (F.col("_pid") == F.col("_part")))
+    return out.select(*df.columns, (base_col + F.col("_before") + (F.col("_mid") - F.col("_m0")) + 1)
+                      .cast("bigint").alias(name))
 
 
 def stamp(df: DataFrame, loaded_date: dt.date, loaded_time: str) -> DataFrame:

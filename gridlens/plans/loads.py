@@ -24,7 +24,7 @@ from gridlens.plans.ingest import load_summary
 from gridlens.plans.quality import coverage, pending_ranges
 from gridlens.schemas import FACT_TABLES, PRICES
 from gridlens.session import new_work_dir
-from gridlens.sources.store import AUDIT_LOG, Store, import_tables
+from gridlens.sources.store import AUDIT_LOG, Store, attach_tables
 from gridlens.sources.tables import read_table
 
 PRICE_COLUMNS = ["geo_id", "day", "local_time", "utc_offset", "series", "price"]
@@ -87,8 +87,7 @@ def append_with_ids(stored: DataFrame, batch: DataFrame, work: str,
     maximum, increasing with the day, and the load stamp."""
     base = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     base_value = base.first()["m"]
-    order = ["day", "geo_id", "series", "local_time", "utc_offset", "price"]
-    rows = L.number_rows(batch.select(*PRICE_COLUMNS), order, base_value, f"{work}/ids")
+    rows = L.number_rows(batch.select(*PRICE_COLUMNS), "day", base_value)
     return L.stamp(rows, loaded_date, loaded_time).select(*PRICES.columns)
 
 
@@ -96,7 +95,7 @@ def run_append_with_ids(spark: SparkSession, root: str) -> DataFrame:
     """Append the price batch to a store made from the stored prices and
     return the appended rows."""
     work = new_work_dir(spark, "append")
-    store = import_tables(spark, root, f"{work}/store", names=("prices",))
+    store = attach_tables(spark, root, f"{work}/store", names=("prices",))
     batch = price_batch(spark, root)
     rows = append_with_ids(store.read("prices"), batch, work)
     staged = L.stage(rows, f"{work}/appended")
@@ -135,14 +134,13 @@ def replace_in_store(store: Store, name: str, batch: DataFrame, cleared: DataFra
     and the load stamp. Returns month -> new folder (None when the month
     became empty) and the table's new high id."""
     spec = FACT_TABLES[name]
-    cleared = cleared.select("geo_id", "day").distinct()
+    batch = L.stage(batch.select("geo_id", *spec.business_names), f"{work}/{name}-batch")
+    cleared = L.stage(cleared.select("geo_id", "day").distinct(), f"{work}/{name}-cleared")
     months = sorted(set(_months_of(cleared)) | set(_months_of(batch.select("geo_id", "day"))))
     if not months:
         return {}, store.max_id(name)
     base = store.max_id(name)
-    order = ["day", "geo_id", *[c for c in spec.natural_key if c not in ("geo_id", "day")]]
-    new = L.number_rows(batch.select("geo_id", *spec.business_names), order, base,
-                        f"{work}/{name}-ids")
+    new = L.number_rows(batch, "day", base)
     new = L.stamp(new, loaded_date, loaded_time).select(*spec.columns)
     kept = L.remove_days(store.read(name, months), cleared).select(*spec.columns)
     folders = store.write_months(name, kept.unionByName(new))
@@ -248,8 +246,8 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
                                          "new_value string, loaded_date date")
     cells = reduce(DataFrame.unionByName, changes)
     base = store.max_id(AUDIT_LOG)
-    audit = L.number_rows(cells, ["table_name", "row_id", "column_name"], base,
-                          f"{work}/audit-ids", name="audit_id")
+    cells = L.stage(cells, f"{work}/audit-cells")
+    audit = L.number_rows(cells, "table_name", base, name="audit_id")
     audit = L.stamp(audit, as_of, loaded_time).select(
         "audit_id", *AUDIT_COLUMNS, "loaded_date", "loaded_time")
     audit = L.stage(audit, f"{work}/audit")
@@ -265,7 +263,7 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
 
 def _fresh_store(spark: SparkSession, root: str, purpose: str) -> tuple[Store, str]:
     work = new_work_dir(spark, purpose)
-    return import_tables(spark, root, f"{work}/store"), work
+    return attach_tables(spark, root, f"{work}/store"), work
 
 
 def run_incremental_load(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.plans.loads import load_incremental
 from gridlens.plans.quality import coverage
 from gridlens.session import new_work_dir
-from gridlens.sources.store import Store, import_tables
+from gridlens.sources.store import Store, attach_tables
 from gridlens.sources.tables import read_table
 
 
@@ -55,5 +55,5 @@ def recovery_drill(store: Store, raw: DataFrame, work: str) -> DataFrame:
 
 def run_load_recovery(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "recovery")
-    store = import_tables(spark, root, f"{work}/store")
+    store = attach_tables(spark, root, f"{work}/store")
     return recovery_drill(store, read_table(spark, root, "api_responses"), f"{work}/load")

@@ -23,7 +23,8 @@ from gridlens.operators import load as L
 from gridlens.plans.loads import replace_in_store, stage_documents
 from gridlens.plans.quality import coverage
 from gridlens.schemas import API_RESPONSES_SCHEMA, FACT_TABLES
-from gridlens.sources.store import LOAD_MARKS, Store
+from gridlens.session import new_work_dir
+from gridlens.sources.store import LOAD_MARKS, Store, attach_tables
 
 MARK_KEY = ["dataset", "geo_id", "day"]
 
@@ -94,10 +95,8 @@ def stream_load(spark: SparkSession, landing: str, store: Store, checkpoint: str
 def run_stream_load(spark: SparkSession, root: str) -> DataFrame:
     """Import the stored tables into a fresh store, stream the landed
     documents of `root` into it, and report the store's coverage."""
-    from gridlens.sources.store import import_tables
-    from gridlens.session import new_work_dir
     work = new_work_dir(spark, "stream")
-    store = import_tables(spark, root, f"{work}/store")
+    store = attach_tables(spark, root, f"{work}/store")
     stream_load(spark, root, store, f"{work}/checkpoint", f"{work}/batches",
                 file_glob="api_responses.parquet")
     return coverage(store.tables()).select("table_name", "row_count", "first_day", "last_day")
