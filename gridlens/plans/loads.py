@@ -117,47 +117,61 @@ def run_audit_price_reload(spark: SparkSession, root: str) -> DataFrame:
 
 # -- store loads ---------------------------------------------------------------
 
-def _months_of(days: DataFrame) -> list[str]:
-    """Distinct calendar months of a (geo_id, day) frame. The list is
-    bounded by the calendar span of the load, not by its rows."""
-    rows = (days.filter(F.col("day").isNotNull())
-            .select(F.date_format(F.trunc("day", "month"), "yyyy-MM-dd").alias("m"))
-            .distinct().collect())
-    return sorted(r["m"] for r in rows)
-
-
-def replace_in_store(store: Store, name: str, batch: DataFrame, cleared: DataFrame,
-                     work: str, loaded_date: dt.date, loaded_time: str
-                     ) -> tuple[dict[str, str | None], int]:
-    """Rewrite the months of one table touched by a load: stored rows
-    outside the cleared area-days stay, batch rows are added with new ids
-    and the load stamp. Returns month -> new folder (None when the month
-    became empty) and the table's new high id."""
+def _month(col: str = "day"):
+    return F.date_format(F.trunc(col, "month"), "yyyy-MM-dd")
+
+
+def touched_months(plan: dict[str, tuple[DataFrame, DataFrame]]) -> dict[str, tuple[list[str], int]]:
+    """For every table of a load, the calendar months its batch or its
+    cleared days touch and the number of batch rows, found in one job. The
+    result is bounded by tables x months of the load's span, not by rows."""
+    parts = []
+    for name, (batch, cleared) in plan.items():
+        parts.append(batch.groupBy(_month().alias("m")).agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(name).alias("t"), "m", "n"))
+        parts.append(cleared.select(_month().alias("m")).distinct()
+                     .select(F.lit(name).alias("t"), "m", F.lit(0).cast("bigint").alias("n")))
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    out: dict[str, tuple[set, int]] = {name: (set(), 0) for name in plan}
+    for r in rows:
+        months, n = out[r["t"]]
+        if r["m"] is not None:
+            months.add(r["m"])
+        out[r["t"]] = (months, n + int(r["n"]))
+    return {name: (sorted(m), n) for name, (m, n) in out.items()}
+
+
+def rewrite_months(store: Store, name: str, batch: DataFrame, cleared: DataFrame,
+                   months: list[str], rows: int, loaded_date: dt.date, loaded_time: str
+                   ) -> tuple[dict[str, str | None], int]:
+    """Rewrite the given months of one table: stored rows outside the
+    cleared area-days stay, batch rows are added with new ids above the
+    table's high id and the load stamp. `batch` must be a deterministic
+    scan (staged). Returns month -> new folder (None when the month became
+    empty) and the new high id."""
     spec = FACT_TABLES[name]
-    batch = L.stage(batch.select("geo_id", *spec.business_names), f"{work}/{name}-batch")
-    cleared = L.stage(cleared.select("geo_id", "day").distinct(), f"{work}/{name}-cleared")
-    months = sorted(set(_months_of(cleared)) | set(_months_of(batch.select("geo_id", "day"))))
-    if not months:
-        return {}, store.max_id(name)
     base = store.max_id(name)
-    new = L.number_rows(batch, "day", base)
+    new = L.number_rows(batch.select("geo_id", *spec.business_names), "day", base)
     new = L.stamp(new, loaded_date, loaded_time).select(*spec.columns)
     kept = L.remove_days(store.read(name, months), cleared).select(*spec.columns)
     folders = store.write_months(name, kept.unionByName(new))
-    top = new.agg(F.coalesce(F.max("id"), F.lit(base))).first()[0]
-    return {m: folders.get(m) for m in months}, int(top)
-
-
-def _commit_tables(store: Store, work: str, plan: dict[str, tuple[DataFrame, DataFrame]],
-                   loaded_date: dt.date, loaded_time: str, base_version: int,
-                   batch_id: str | None = None,
-                   before_publish: Callable[[], None] | None = None) -> None:
-    replaced, max_ids = {}, {}
-    for name, (batch, cleared) in plan.items():
-        months, top = replace_in_store(store, name, batch, cleared, work, loaded_date, loaded_time)
-        if months:
-            replaced[name] = months
-            max_ids[name] = top
+    return {m: folders.get(m) for m in months}, base + rows
+
+
+def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
+                  loaded_date: dt.date, loaded_time: str, base_version: int,
+                  batch_id: str | None = None,
+                  before_publish: Callable[[], None] | None = None,
+                  extra: dict[str, dict[str, str | None]] | None = None) -> None:
+    """Rewrite every table of `plan` (table -> (batch, cleared area-days))
+    and publish them, with any `extra` month folders, in one manifest."""
+    replaced, max_ids = dict(extra or {}), {}
+    for name, (months, rows) in touched_months(plan).items():
+        if not months:
+            continue
+        batch, cleared = plan[name]
+        replaced[name], max_ids[name] = rewrite_months(store, name, batch, cleared, months, rows,
+                                                       loaded_date, loaded_time)
     if before_publish is not None:
         before_publish()
     store.commit(replaced, max_ids, batch_id=batch_id, base_version=base_version)
@@ -176,13 +190,13 @@ def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = A
     points = latest_batch_points(docs, work)
     pending = (pending_ranges(store.tables(), as_of, epoch)
                .select(F.col("table_name").alias("dataset"), "geo_id", "pending_start", "pending_end"))
-    due = points.join(pending, ["dataset", "geo_id"], "inner").filter(
-        F.col("day").between(F.col("pending_start"), F.col("pending_end")))
+    due = L.stage(points.join(pending, ["dataset", "geo_id"], "inner").filter(
+        F.col("day").between(F.col("pending_start"), F.col("pending_end"))), f"{work}/due")
     plan = {}
     for name in FACT_TABLES:
         batch = L.dataset_batch(due, name)
         plan[name] = (batch, L.range_days(batch))
-    _commit_tables(store, work, plan, as_of, loaded_time, version, before_publish=before_publish)
+    commit_tables(store, plan, as_of, loaded_time, version, before_publish=before_publish)
     return coverage(store.tables(), as_of)
 
 
@@ -200,7 +214,7 @@ def backfill(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
     for name in FACT_TABLES:
         batch = L.dataset_batch(points, name)
         plan[name] = (batch, L.window_days(batch, WINDOW_UNIT[name]))
-    _commit_tables(store, work, plan, as_of, loaded_time, version, before_publish=before_publish)
+    commit_tables(store, plan, as_of, loaded_time, version, before_publish=before_publish)
     return coverage(store.tables(), as_of)
 
 
@@ -213,48 +227,55 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
     Returns the appended audit rows."""
     batch_id = batch_id or f"updates-{as_of.isoformat()}"
     spark = store.spark
+    empty = spark.createDataFrame([], "audit_id bigint, table_name string, row_id bigint, "
+                                      "column_name string, old_value string, "
+                                      "new_value string, loaded_date date")
     if store.applied(batch_id):
-        return spark.createDataFrame([], "audit_id bigint, table_name string, row_id bigint, "
-                                         "column_name string, old_value string, "
-                                         "new_value string, loaded_date date")
+        return empty
     version = store.manifest()["version"]
-    replaced, max_ids, changes = {}, {}, []
+    # New images of stored rows only, with the month each row leaves and the
+    # month it lands in; one narrow scan of the stored ids per table.
+    matched = {}
     for name, spec in FACT_TABLES.items():
         if name not in updates:
             continue
         up = updates[name].select("id", *spec.business_names)
-        ids = up.select("id")
-        old_months = _months_of(store.read(name).select("id", "geo_id", "day")
-                                .join(ids, "id", "left_semi"))
-        matched_ids = store.read(name).select("id").join(ids, "id", "left_semi")
-        up = up.join(matched_ids, "id", "left_semi")
-        months = sorted(set(old_months) | set(_months_of(up.select("day"))))
-        if not months:
+        where = store.read(name).select("id", _month().alias("old_month"))
+        matched[name] = L.stage(up.join(where, "id", "inner").withColumn("new_month", _month()),
+                                f"{work}/{name}-matched")
+    parts = [m.select(F.lit(n).alias("t"), F.explode(F.array("old_month", "new_month")).alias("m"))
+             for n, m in matched.items()]
+    months: dict[str, list[str]] = {n: [] for n in matched}
+    if parts:
+        for r in reduce(DataFrame.unionByName, parts).distinct().collect():
+            if r["m"] is not None:
+                months[r["t"]].append(r["m"])
+    replaced, changes = {}, []
+    for name, up in matched.items():
+        if not months[name]:
             continue
-        stored = store.read(name, months)
-        old = stored.join(up.select("id"), "id", "left_semi")
+        spec = FACT_TABLES[name]
+        stored = store.read(name, sorted(months[name]))
+        ids = up.select("id")
+        old = stored.join(ids, "id", "left_semi")
         new = (old.select("id", "geo_id", "loaded_date", "loaded_time")
-               .join(up, "id", "inner").select(*spec.columns))
+               .join(up.select("id", *spec.business_names), "id", "inner").select(*spec.columns))
         changes.append(column_changes(old, new, spec))
-        content = stored.join(up.select("id"), "id", "left_anti").unionByName(new)
+        content = stored.join(ids, "id", "left_anti").unionByName(new)
         folders = store.write_months(name, content)
-        replaced[name] = {m: folders.get(m) for m in months}
+        replaced[name] = {m: folders.get(m) for m in sorted(months[name])}
     if not changes:
-        store.commit({}, {}, batch_id=batch_id, base_version=version)
-        return spark.createDataFrame([], "audit_id bigint, table_name string, row_id bigint, "
-                                         "column_name string, old_value string, "
-                                         "new_value string, loaded_date date")
-    cells = reduce(DataFrame.unionByName, changes)
+        store.commit(replaced, {}, batch_id=batch_id, base_version=version)
+        return empty
+    cells = L.stage(reduce(DataFrame.unionByName, changes), f"{work}/audit-cells")
     base = store.max_id(AUDIT_LOG)
-    cells = L.stage(cells, f"{work}/audit-cells")
     audit = L.number_rows(cells, "table_name", base, name="audit_id")
     audit = L.stamp(audit, as_of, loaded_time).select(
         "audit_id", *AUDIT_COLUMNS, "loaded_date", "loaded_time")
     audit = L.stage(audit, f"{work}/audit")
     appended = store.write_months(AUDIT_LOG, audit)
-    top = audit.agg(F.coalesce(F.max("audit_id"), F.lit(base))).first()[0]
-    max_ids[AUDIT_LOG] = int(top)
-    store.commit(replaced, max_ids, batch_id=batch_id, base_version=version,
+    rows = audit.count()
+    store.commit(replaced, {AUDIT_LOG: base + rows}, batch_id=batch_id, base_version=version,
                  appended={AUDIT_LOG: appended})
     return audit.select("audit_id", *AUDIT_COLUMNS, "loaded_date")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridlens.labels import AS_OF, LOAD_TIME
 from gridlens.operators import load as L
-from gridlens.plans.loads import replace_in_store, stage_documents
+from gridlens.plans.loads import commit_tables, stage_documents
 from gridlens.plans.quality import coverage
 from gridlens.schemas import API_RESPONSES_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
@@ -49,14 +49,10 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
     winners = L.stage(L.covering_winners(docs), f"{work}/winners")
     fresh = L.stage(newer_than_marks(winners, store.read(LOAD_MARKS)), f"{work}/fresh")
     points = L.stage(L.latest_points(docs, fresh), f"{work}/points")
-    replaced, max_ids = {}, {}
-    for name in FACT_TABLES:
-        cleared = fresh.filter(F.col("dataset") == name).select("geo_id", "day")
-        batch = L.dataset_batch(points, name)
-        months, top = replace_in_store(store, name, batch, cleared, work, loaded_date, loaded_time)
-        if months:
-            replaced[name] = months
-            max_ids[name] = top
+    plan = {name: (L.dataset_batch(points, name),
+                   fresh.filter(F.col("dataset") == name).select("geo_id", "day"))
+            for name in FACT_TABLES}
+    extra = {}
     mark_rows = fresh.select("dataset", "geo_id", "day", "fetched_at", "response_id")
     mark_months = sorted({r["m"] for r in mark_rows.select(
         F.date_format(F.trunc("day", "month"), "yyyy-MM-dd").alias("m")).distinct().collect()})
@@ -64,8 +60,8 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
         kept = store.read(LOAD_MARKS, mark_months).join(mark_rows.select(*MARK_KEY), MARK_KEY,
                                                         "left_anti")
         folders = store.write_months(LOAD_MARKS, kept.unionByName(mark_rows))
-        replaced[LOAD_MARKS] = {m: folders.get(m) for m in mark_months}
-    store.commit(replaced, max_ids, batch_id=batch_id, base_version=version)
+        extra[LOAD_MARKS] = {m: folders.get(m) for m in mark_months}
+    commit_tables(store, plan, loaded_date, loaded_time, version, batch_id=batch_id, extra=extra)
     return True
 
 
