@@ -139,32 +139,32 @@ def price_index(monthly: DataFrame, current_year: int = AS_OF.year,
                 baselines: Sequence[int] = (CRISIS_YEAR, BASE_YEAR)) -> DataFrame:
     """Current-year AVG and MAX totals of the monthly matrix as a percentage
     of each baseline year's totals. Every area gets all rows; the ratio is
-    null when a year is missing or the baseline is 0."""
-    totals = monthly.filter(F.col("stat").isin("AVG", "MAX"))
-    pairs = F.array(*[F.struct(F.lit(s).alias("stat"), F.lit(int(y)).alias("baseline_year"))
-                      for s in ("AVG", "MAX") for y in baselines])
-    grid = monthly.select("geo_id").distinct().select("geo_id", F.inline(pairs))
-    cur = totals.filter(F.col("year") == current_year).select(
-        "geo_id", "stat", F.col("total").alias("current_total"))
-    base = totals.select("geo_id", "stat", F.col("year").alias("baseline_year"),
-                         F.col("total").alias("baseline_total"))
-    j = (grid.join(cur, ["geo_id", "stat"], "left")
-         .join(base, ["geo_id", "stat", "baseline_year"], "left"))
-    return j.select("geo_id", "stat", F.col("baseline_year").cast("int"),
-                    "current_total", "baseline_total",
-                    _ratio_1dp("current_total", "baseline_total").alias("pct"))
+    null when a year is missing or the baseline is 0. One pass over the
+    matrix: conditional picks per area and statistic, then one row per
+    baseline."""
+    picks = monthly.filter(F.col("stat").isin("AVG", "MAX")).groupBy("geo_id", "stat").agg(
+        F.max(F.when(F.col("year") == current_year, F.col("total"))).alias("current_total"),
+        *[F.max(F.when(F.col("year") == y, F.col("total"))).alias(f"b{i}")
+          for i, y in enumerate(baselines)])
+    per_baseline = F.array(*[F.struct(F.lit(int(y)).alias("baseline_year"),
+                                      F.col(f"b{i}").alias("baseline_total"))
+                             for i, y in enumerate(baselines)])
+    rows = picks.select("geo_id", "stat", "current_total", F.inline(per_baseline))
+    return rows.select("geo_id", "stat", F.col("baseline_year").cast("int"),
+                       "current_total", "baseline_total",
+                       _ratio_1dp("current_total", "baseline_total").alias("pct"))
 
 
 def peak_valley(bands: DataFrame, current_year: int = AS_OF.year,
                 peak: str = "h18_21", valley: str = "h14_17") -> DataFrame:
     """Evening peak band against the afternoon valley band of the current
-    year, for the AVG and MAX rows of every area."""
-    grid = bands.select("geo_id").distinct().select(
-        "geo_id", F.explode(F.array(F.lit("AVG"), F.lit("MAX"))).alias("stat"))
-    cur = bands.filter(F.col("year") == current_year).select(
-        "geo_id", "stat", F.col(peak).alias("peak"), F.col(valley).alias("valley"))
-    j = grid.join(cur, ["geo_id", "stat"], "left")
-    return j.select("geo_id", "stat", "peak", "valley", _ratio_1dp("peak", "valley").alias("pct"))
+    year, for the AVG and MAX rows of every area (one pass over the band
+    matrix)."""
+    cur = F.col("year") == current_year
+    picks = bands.filter(F.col("stat").isin("AVG", "MAX")).groupBy("geo_id", "stat").agg(
+        F.max(F.when(cur, F.col(peak))).alias("peak"),
+        F.max(F.when(cur, F.col(valley))).alias("valley"))
+    return picks.select("geo_id", "stat", "peak", "valley", _ratio_1dp("peak", "valley").alias("pct"))
 
 
 def band_price_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:

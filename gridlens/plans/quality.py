@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.labels import AS_OF, EPOCH
@@ -54,14 +54,20 @@ def pending_ranges(tables: dict[str, DataFrame], as_of: dt.date = AS_OF,
 
 
 def data_gaps(tables: dict[str, DataFrame]) -> DataFrame:
-    """Missing days of each table and area between its first and last day."""
+    """Missing days of each table and area between its first and last day.
+
+    One pass per table: the distinct stored days of each area, each paired
+    with the next stored day; the days strictly between them are the gaps.
+    The window holds one row per stored day of an area, a calendar bound."""
     parts = []
     for name in FACT_TABLES:
         present = (tables[name].filter(F.col("day").isNotNull())
                    .select("geo_id", "day").distinct())
-        spans = present.groupBy("geo_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-        days = spans.select("geo_id", F.explode(F.sequence("lo", "hi")).alias("day"))
-        gaps = days.join(present, ["geo_id", "day"], "left_anti")
+        nxt = F.lead("day").over(Window.partitionBy("geo_id").orderBy("day"))
+        pairs = present.select("geo_id", "day", nxt.alias("next_day")).filter(
+            F.datediff("next_day", "day") > 1)
+        gaps = pairs.select("geo_id", F.explode(F.sequence(
+            F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"))
         parts.append(gaps.select(F.lit(name).alias("table_name"), "geo_id", "day"))
     return _union(parts)
 
