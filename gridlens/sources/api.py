@@ -187,7 +187,9 @@ def fetch_windows(spark: SparkSession, plan: DataFrame, base_url: str = DEFAULT_
     The plan is a calendar of requests, bounded by MAX_WINDOWS; its size is
     checked before it is brought to the driver to build the partitions.
     """
-    windows = plan.select("dataset", "geo_id", "window_start", "window_end").distinct()
+    # A window without a dataset, area or day cannot be requested.
+    windows = (plan.select("dataset", "geo_id", "window_start", "window_end").dropna()
+               .filter(F.col("dataset").isin(list(ENDPOINTS))).distinct())
     n = windows.count()
     if n > MAX_WINDOWS:
         raise ValueError(f"{n} request windows exceed the bound of {MAX_WINDOWS}; "
