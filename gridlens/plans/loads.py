@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridlens.labels import AS_OF, EPOCH, LOAD_TIME, WINDOW_UNIT
 from gridlens.operators import ingest
 from gridlens.operators import load as L
-from gridlens.operators.audit import AUDIT_COLUMNS, column_changes, reload_changes
+from gridlens.operators.audit import AUDIT_COLUMNS, paired_changes, reload_changes
 from gridlens.plans.ingest import load_summary
 from gridlens.plans.quality import coverage, pending_ranges
 from gridlens.schemas import FACT_TABLES, PRICES
@@ -234,12 +234,15 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
         return empty
     version = store.manifest()["version"]
     # New images of stored rows only, with the month each row leaves and the
-    # month it lands in; one narrow scan of the stored ids per table.
+    # month it lands in; one narrow scan of the stored ids per table. An id
+    # given twice in a batch keeps one image (the greatest), so a stored row
+    # never doubles.
     matched = {}
     for name, spec in FACT_TABLES.items():
         if name not in updates:
             continue
-        up = updates[name].select("id", *spec.business_names)
+        up = (updates[name].groupBy("id")
+              .agg(F.max(F.struct(*spec.business_names)).alias("u")).select("id", "u.*"))
         where = store.read(name).select("id", _month().alias("old_month"))
         matched[name] = L.stage(up.join(where, "id", "inner").withColumn("new_month", _month()),
                                 f"{work}/{name}-matched")
@@ -256,12 +259,18 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
             continue
         spec = FACT_TABLES[name]
         stored = store.read(name, sorted(months[name]))
-        ids = up.select("id")
-        old = stored.join(ids, "id", "left_semi")
-        new = (old.select("id", "geo_id", "loaded_date", "loaded_time")
-               .join(up.select("id", *spec.business_names), "id", "inner").select(*spec.columns))
-        changes.append(column_changes(old, new, spec))
-        content = stored.join(ids, "id", "left_anti").unionByName(new)
+        images = up.select("id", *[F.col(c).alias(f"n_{c}") for c in spec.business_names],
+                           F.lit(True).alias("_hit"))
+        # Two scans of the touched months: the audit pairs, and the rewrite
+        # in which a matched row takes its new business columns.
+        pairs = stored.join(images, "id", "inner").select(
+            F.col("id").alias("row_id"), *[F.col(c).alias(f"o_{c}") for c in spec.audited],
+            *[f"n_{c}" for c in spec.audited])
+        changes.append(paired_changes(pairs, spec))
+        business = set(spec.business_names)
+        content = stored.join(images, "id", "left").select(*[
+            F.when(F.col("_hit"), F.col(f"n_{c}")).otherwise(F.col(c)).alias(c)
+            if c in business else F.col(c) for c in spec.columns])
         folders = store.write_months(name, content)
         replaced[name] = {m: folders.get(m) for m in sorted(months[name])}
     if not changes:

@@ -98,6 +98,25 @@ def test_update_audited_logs_the_audit_rows_once(spark, small):
     assert store.read("audit_log").count() == logged
 
 
+def test_update_given_twice_for_one_id_never_doubles_a_row(spark, small):
+    work = new_work_dir(spark, "test-update-dup")
+    store = attach_tables(spark, small, f"{work}/store")
+    before = {r.id: r for r in store.read("demand").collect()}
+    target = min(before)
+    ups = read_table(spark, small, "demand_updates")
+    row = before[target]
+    # Two different new images of the same stored row in one batch.
+    twice = spark.createDataFrame(
+        [(target, row.geo_id, row.day, row.series, 1.0), (target, row.geo_id, row.day, row.series, 2.0)],
+        ups.schema)
+    update_audited(store, {"demand": twice}, f"{work}/u")
+    after = store.read("demand").collect()
+    assert len(after) == len(before)
+    assert sorted(r.id for r in after) == sorted(before)
+    got = [r for r in after if r.id == target][0]
+    assert got.value_mwh == 2.0 and got.loaded_date == row.loaded_date
+
+
 def test_stream_batches_in_any_arrival_order_give_the_same_store(spark, small):
     raw = read_table(spark, small, "api_responses")
     cut = raw.approxQuantile("response_id", [0.5], 0.0)[0]
