@@ -21,7 +21,7 @@ from gridlens.operators import ingest
 from gridlens.operators import load as L
 from gridlens.operators.audit import AUDIT_COLUMNS, paired_changes, reload_changes
 from gridlens.plans.ingest import load_summary
-from gridlens.plans.quality import coverage, pending_ranges
+from gridlens.plans.quality import coverage, pending_after
 from gridlens.schemas import FACT_TABLES, PRICES
 from gridlens.session import new_work_dir
 from gridlens.sources.store import AUDIT_LOG, Store, attach_tables
@@ -177,6 +177,24 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
     store.commit(replaced, max_ids, batch_id=batch_id, base_version=base_version)
 
 
+def store_pending_ranges(store: Store, as_of: dt.date = AS_OF, epoch: dt.date = EPOCH) -> DataFrame:
+    """Pending ranges of a store's tables from the high-water marks its
+    manifest keeps (tables x areas rows, no table scan); tables whose marks
+    are unknown are scanned for their latest days."""
+    rows, scanned = [], []
+    for name in FACT_TABLES:
+        marks = store.last_days(name)
+        if marks is None:
+            scanned.append(store.read(name).groupBy("geo_id").agg(F.max("day").alias("last_day"))
+                           .select(F.lit(name).alias("table_name"), "geo_id", "last_day"))
+        else:
+            rows += [(name, geo, dt.date.fromisoformat(day)) for geo, day in marks.items()]
+    last = store.spark.createDataFrame(rows, "table_name string, geo_id bigint, last_day date")
+    for part in scanned:
+        last = last.unionByName(part)
+    return pending_after(last, as_of, epoch)
+
+
 def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
                      epoch: dt.date = EPOCH, loaded_time: str = LOAD_TIME,
                      before_publish: Callable[[], None] | None = None) -> DataFrame:
@@ -188,7 +206,7 @@ def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = A
     version = store.manifest()["version"]
     docs = stage_documents(raw, work)
     points = latest_batch_points(docs, work)
-    pending = (pending_ranges(store.tables(), as_of, epoch)
+    pending = (store_pending_ranges(store, as_of, epoch)
                .select(F.col("table_name").alias("dataset"), "geo_id", "pending_start", "pending_end"))
     due = L.stage(points.join(pending, ["dataset", "geo_id"], "inner").filter(
         F.col("day").between(F.col("pending_start"), F.col("pending_end"))), f"{work}/due")

@@ -41,6 +41,13 @@ def pending_ranges(tables: dict[str, DataFrame], as_of: dt.date = AS_OF,
     last = _union([tables[n].groupBy("geo_id").agg(F.max("day").alias("last_day"))
                    .select(F.lit(n).alias("table_name"), "geo_id", "last_day")
                    for n in FACT_TABLES])
+    return pending_after(last, as_of, epoch)
+
+
+def pending_after(last: DataFrame, as_of: dt.date = AS_OF, epoch: dt.date = EPOCH) -> DataFrame:
+    """Pending ranges from each table's latest day per area (`last`:
+    table_name, geo_id, last_day). Every area known to any table gets a
+    range for every table."""
     names = F.array(*[F.lit(n) for n in FACT_TABLES])
     grid = (last.select("geo_id").distinct()
             .select(F.explode(names).alias("table_name"), "geo_id"))

@@ -117,6 +117,34 @@ def test_update_given_twice_for_one_id_never_doubles_a_row(spark, small):
     assert got.value_mwh == 2.0 and got.loaded_date == row.loaded_date
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_manifest_marks_give_the_same_pending_ranges_as_a_scan(spark, folder):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    from gridlens.plans.loads import store_pending_ranges
+    from gridlens.plans.quality import pending_ranges
+
+    def both(store):
+        cols = ["table_name", "geo_id", "last_day", "pending_start", "pending_end", "pending_days"]
+        fast = sorted(tuple(r) for r in store_pending_ranges(store).select(*cols).collect())
+        slow = sorted(tuple(r) for r in pending_ranges(store.tables()).select(*cols).collect())
+        return fast, slow
+
+    work = new_work_dir(spark, "test-marks")
+    store = attach_tables(spark, small, f"{work}/store")
+    assert all(store.last_days(n) is not None for n in FACT_TABLES)
+    fast, slow = both(store)
+    assert fast == slow
+    raw = read_table(spark, small, "api_responses")
+    backfill(store, raw, f"{work}/b")
+    fast, slow = both(store)
+    assert fast == slow
+    updates = {n: read_table(spark, small, f"{n}_updates") for n in FACT_TABLES}
+    update_audited(store, updates, f"{work}/u")
+    load_incremental(store, raw, f"{work}/i")
+    fast, slow = both(store)
+    assert fast == slow
+
+
 def test_stream_batches_in_any_arrival_order_give_the_same_store(spark, small):
     raw = read_table(spark, small, "api_responses")
     cut = raw.approxQuantile("response_id", [0.5], 0.0)[0]
