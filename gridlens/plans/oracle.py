@@ -1,6 +1,7 @@
 """Reference SQL of the reports, one .sql file per query beside this
 module, each an independent statement of what the query returns over the
-tables registered as views under their names."""
+tables registered as views under their names. A statement built on another
+report names it as {{report}}, replaced by that report's statement."""
 
 from __future__ import annotations
 
@@ -16,4 +17,10 @@ def all_sql() -> dict[str, str]:
             if name.endswith(".sql"):
                 with open(os.path.join(_DIR, name), encoding="utf-8") as f:
                     out[name[:-4]] = f.read()
+    for name, sql in out.items():
+        for other, text in out.items():
+            token = "{{" + other + "}}"
+            if token in sql:
+                sql = sql.replace(token, text.strip().rstrip(";"))
+        out[name] = sql
     return out
