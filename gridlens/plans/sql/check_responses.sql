@@ -25,7 +25,7 @@ WITH d AS (
                                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{2}:\d{2}')
 ), n AS (SELECT response_id, COUNT(*) AS points FROM pts GROUP BY response_id)
 SELECT j.response_id, j.dataset, j.geo_id, j.window_start, j.window_end, j.status,
-       CASE WHEN j.status <> 200 THEN 'status'
+       CASE WHEN j.status IS NULL OR j.status <> 200 THEN 'status'
             WHEN j.body IS NULL OR regexp_full_match(j.body, '\s*') THEN 'blank'
             WHEN j.js IS NULL OR json_type(j.js) <> 'OBJECT' THEN 'json'
             WHEN j.response_id IN (SELECT response_id FROM bad) THEN 'shape' END AS reason,
