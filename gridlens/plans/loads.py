@@ -178,20 +178,13 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
 
 
 def store_pending_ranges(store: Store, as_of: dt.date = AS_OF, epoch: dt.date = EPOCH) -> DataFrame:
-    """Pending ranges of a store's tables from the high-water marks its
-    manifest keeps (tables x areas rows, no table scan); tables whose marks
-    are unknown are scanned for their latest days."""
-    rows, scanned = [], []
-    for name in FACT_TABLES:
-        marks = store.last_days(name)
-        if marks is None:
-            scanned.append(store.read(name).groupBy("geo_id").agg(F.max("day").alias("last_day"))
-                           .select(F.lit(name).alias("table_name"), "geo_id", "last_day"))
-        else:
-            rows += [(name, geo, dt.date.fromisoformat(day)) for geo, day in marks.items()]
+    """Pending ranges of a store's tables from the latest day of each area
+    (tables x areas rows). The store keeps those marks per month folder, so
+    only folders written since the last daily load are scanned."""
+    marks = store.last_days(FACT_TABLES)
+    rows = [(name, geo, dt.date.fromisoformat(day))
+            for name, per_area in marks.items() for geo, day in per_area.items()]
     last = store.spark.createDataFrame(rows, "table_name string, geo_id bigint, last_day date")
-    for part in scanned:
-        last = last.unionByName(part)
     return pending_after(last, as_of, epoch)
 
 

@@ -10,7 +10,7 @@ from gridlens.plans.loads import backfill, load_incremental, update_audited
 from gridlens.plans.recovery import recovery_drill
 from gridlens.schemas import FACT_TABLES
 from gridlens.session import new_work_dir
-from gridlens.sources.store import attach_tables
+from gridlens.sources.store import Store, attach_tables
 from gridlens.sources.tables import read_table
 from gridlens.streaming.stream_load import apply_documents
 
@@ -131,7 +131,6 @@ def test_manifest_marks_give_the_same_pending_ranges_as_a_scan(spark, folder):
 
     work = new_work_dir(spark, "test-marks")
     store = attach_tables(spark, small, f"{work}/store")
-    assert all(store.last_days(n) is not None for n in FACT_TABLES)
     fast, slow = both(store)
     assert fast == slow
     raw = read_table(spark, small, "api_responses")
@@ -143,6 +142,15 @@ def test_manifest_marks_give_the_same_pending_ranges_as_a_scan(spark, folder):
     load_incremental(store, raw, f"{work}/i")
     fast, slow = both(store)
     assert fast == slow
+    # Marks found by one store object are kept in the manifest for the next.
+    store.commit({}, {})
+    again = Store(spark, f"{work}/store")
+    for name in FACT_TABLES:
+        entry = again.manifest()["tables"][name]
+        assert set(entry["marks"]) == {f for fs in entry["parts"].values() for f in fs}
+        assert "marks" in entry["base"]
+    fast, slow = both(again)
+    assert fast == slow
 
 
 def test_stream_batches_in_any_arrival_order_give_the_same_store(spark, small):
