@@ -40,3 +40,27 @@ def test_replace_windows_and_range_match_plain_python(spark, folder):
     want = _expected(stored, batch, lambda g, d: g in spans and spans[g][0] <= d <= spans[g][1])
     got = sorted((tuple(r) for r in loads.run_replace_range(spark, root).collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_appended_rows_are_the_batch_with_fresh_ordered_ids(spark, folder):
+    import datetime as dt
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    stored_top = max((r.id for r in read_table(spark, root, "prices").select("id").collect()
+                      if r.id is not None), default=0)
+    batch = sorted(_rows(loads.price_batch(spark, root)), key=repr)
+    rows = loads.run_append_with_ids(spark, root).collect()
+    assert sorted((tuple(r[c] for c in COLS) for r in rows), key=repr) == batch
+    ids = [r.id for r in rows]
+    assert len(set(ids)) == len(ids) and all(i > stored_top for i in ids)
+    assert all(r.loaded_date == dt.date(2026, 3, 31) and r.loaded_time == "06:00:00" for r in rows)
+    # A later day never gets a smaller id than an earlier day.
+    highest, lowest = {}, {}
+    for r in rows:
+        if r.day is not None:
+            highest[r.day] = max(highest.get(r.day, r.id), r.id)
+            lowest[r.day] = min(lowest.get(r.day, r.id), r.id)
+    days = sorted(highest)
+    for earlier, later in zip(days, days[1:]):
+        assert highest[earlier] < lowest[later]
