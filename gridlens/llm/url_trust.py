@@ -4,7 +4,8 @@ Rules decide for their hosts and paths. Where none applies, the host's standing
 does: personalised PageRank carries trust from hosts with allowed pages along
 the links, and distrust from hosts with blocked pages against them, since who
 links to a bad host is suspect. A host is blocked if its share of all distrust
-is a set multiple of its share of all trust.
+is a set multiple of its share of all trust plus an even share, so that little
+evidence never blocks.
 """
 
 from __future__ import annotations
@@ -95,9 +96,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], ratio:
     seeds = parts.groupBy(F.col("host").alias("node")).agg(
         F.count_if(F.col("_rule.verdict") == "allow").alias("allowed"),
         F.count_if(F.col("_rule.verdict") == "block").alias("blocked"))
-    standing = spread_trust(links, seeds).select(
-        F.col("node").alias("_node"),
-        ((F.col("distrust") > 0) & (F.col("distrust") >= F.col("trust") * ratio)).alias("_bad"))
+    ranks = spread_trust(links, seeds)
+    even = 1 / max(1, seeds.count())
+    standing = ranks.select(F.col("node").alias("_node"),
+                            (F.col("distrust") >= (F.col("trust") + even) * ratio).alias("_bad"))
     return (parts.join(standing, F.col("host") == F.col("_node"), "left")
             .withColumn("rule", F.col("_rule.rule"))
             .withColumn("verdict", F.coalesce("_rule.verdict", F.when(F.col("_bad"), "block"),
