@@ -19,8 +19,8 @@ from gridlens.schemas import MAX_LABEL_LENGTH
 
 POINT = T.StructType([
     T.StructField("datetime", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("percentage", T.DoubleType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("percentage", T.StringType()),
 ])
 FLOW_ELEMENT = T.StructType([T.StructField("attributes", T.StructType([
     T.StructField("title", T.StringType()),
@@ -82,7 +82,8 @@ def _empty_points() -> Column:
 
 def _flat(label: Column, flow: Column, p: Column) -> Column:
     return F.struct(label.alias("label"), flow.alias("flow"), p["datetime"].alias("datetime"),
-                    p["value"].alias("value"), p["percentage"].alias("percentage"))
+                    p["value"].try_cast("double").alias("value"),
+                    p["percentage"].try_cast("double").alias("percentage"))
 
 
 def _series_points(included: Column) -> Column:
@@ -107,6 +108,14 @@ def _exchange_points(included: Column) -> Column:
     return F.coalesce(F.flatten(F.transform(included, per_country)), _empty_points())
 
 
+def _one_json_value(text: Column) -> Column:
+    """Whether text is one strict JSON value and nothing else. Put in
+    brackets, anything after the value breaks the array or adds to it."""
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return (array.isNotNull() & F.try_variant_get(array, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(array, "$[1]", "variant").isNull())
+
+
 def parse_responses(raw: DataFrame) -> DataFrame:
     """One row per distinct document with its verdict.
 
@@ -129,7 +138,8 @@ def parse_responses(raw: DataFrame) -> DataFrame:
                           f["attributes"]["values"], _bad_point))))
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
               .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), "blank")
-              .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull(), "json")
+              .when(~_one_json_value(F.col("body")), "json")
+              .when(F.col("body").rlike(r"^\s*\{") & F.col("doc._corrupt_record").isNotNull(), "shape")
               .when(F.when(is_exchange, shape_exchange).otherwise(shape_series), "shape"))
     pts = F.when(is_exchange, _exchange_points(included)).otherwise(_series_points(included))
     checked = docs.select(*META, "body", reason.alias("reason"), pts.alias("_pts"))
@@ -155,7 +165,8 @@ def flat_points(parsed: DataFrame) -> DataFrame:
     """One row per point of every accepted document, with the local day,
     time of day and UTC offset sliced from its timestamp text (never shifted
     to UTC)."""
-    p = parsed.select(*META, F.explode("pts").alias("p"))
+    # An outer explode keeps the null filter above it; below it, Spark would parse again.
+    p = parsed.select(*META, F.explode_outer("pts").alias("p")).filter(F.col("p").isNotNull())
     dt = F.col("p.datetime")
     return p.select(
         *META,

@@ -21,10 +21,10 @@ from gridlens.operators import ingest
 from gridlens.operators import load as L
 from gridlens.operators.audit import AUDIT_COLUMNS, paired_changes, reload_changes
 from gridlens.plans.ingest import load_summary
-from gridlens.plans.quality import coverage, pending_after
+from gridlens.plans.quality import coverage
 from gridlens.schemas import FACT_TABLES, PRICES
 from gridlens.session import new_work_dir
-from gridlens.sources.store import AUDIT_LOG, Store, attach_tables
+from gridlens.sources.store import AUDIT_LOG, Store, attach_tables, month_key
 from gridlens.sources.tables import read_table
 
 PRICE_COLUMNS = ["geo_id", "day", "local_time", "utc_offset", "series", "price"]
@@ -177,32 +177,21 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
     store.commit(replaced, max_ids, batch_id=batch_id, base_version=base_version)
 
 
-def store_pending_ranges(store: Store, as_of: dt.date = AS_OF, epoch: dt.date = EPOCH) -> DataFrame:
-    """Pending ranges of a store's tables from the latest day of each area
-    (tables x areas rows). The store keeps those marks per month folder, so
-    only folders written since the last daily load are scanned."""
-    marks = store.last_days(FACT_TABLES)
-    rows = [(name, geo, dt.date.fromisoformat(day))
-            for name, per_area in marks.items() for geo, day in per_area.items()]
-    last = store.spark.createDataFrame(rows, "table_name string, geo_id bigint, last_day date")
-    return pending_after(last, as_of, epoch)
-
-
 def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
                      epoch: dt.date = EPOCH, loaded_time: str = LOAD_TIME,
                      before_publish: Callable[[], None] | None = None) -> DataFrame:
     """Daily load. Each table keeps its own high-water mark per area: only
-    points on days after that table's latest stored day (from `epoch` when
-    empty) through `as_of` count. For each table and area the batch's own
+    points on days after that table's latest stored day (from `epoch` where
+    it has none, as for a new area or an empty store) through `as_of` count. For each table and area the batch's own
     first-to-last day range is replaced, missing days included. Returns the
     coverage of the store after the load."""
     version = store.manifest()["version"]
     docs = stage_documents(raw, work)
     points = latest_batch_points(docs, work)
-    pending = (store_pending_ranges(store, as_of, epoch)
-               .select(F.col("table_name").alias("dataset"), "geo_id", "pending_start", "pending_end"))
-    due = L.stage(points.join(pending, ["dataset", "geo_id"], "inner").filter(
-        F.col("day").between(F.col("pending_start"), F.col("pending_end"))), f"{work}/due")
+    last = store.last_days().withColumnRenamed("table_name", "dataset")
+    start = F.coalesce(F.date_add("last_day", 1), F.lit(epoch))
+    due = L.stage(points.join(last, ["dataset", "geo_id"], "left").filter(
+        F.col("day").between(start, F.lit(as_of))).drop("last_day"), f"{work}/due")
     plan = {}
     for name in FACT_TABLES:
         batch = L.dataset_batch(due, name)
@@ -229,14 +218,27 @@ def backfill(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
     return coverage(store.tables(), as_of)
 
 
+def content_id(updates: dict[str, DataFrame]) -> str:
+    """A name for update batches that depends on their rows alone, in any order."""
+    parts = [df.select(F.lit(name).alias("t"), F.xxhash64(*df.columns).alias("a"),
+                       F.xxhash64(F.lit(name), *reversed(df.columns)).alias("b"))
+             for name, df in sorted(updates.items())]
+    if not parts:
+        return "updates-none"
+    r = reduce(DataFrame.unionByName, parts).agg(
+        F.count(F.lit(1)), F.bit_xor("b"), F.sum(F.col("a").cast("decimal(38,0)"))).first()
+    return f"updates-{r[0]}-{r[1]}-{r[2]}"
+
+
 def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
                    as_of: dt.date = AS_OF, loaded_time: str = LOAD_TIME,
                    batch_id: str | None = None) -> DataFrame:
     """Apply update batches (new images keyed by id) to the stored tables
     and append one audit row per changed audited cell; facts and audit rows
-    are published together, and a batch already applied is skipped.
-    Returns the appended audit rows."""
-    batch_id = batch_id or f"updates-{as_of.isoformat()}"
+    are published together, and a batch already applied is skipped. Without
+    a `batch_id`, a batch is known by its content. Returns the appended audit
+    rows."""
+    batch_id = batch_id or content_id(updates)
     spark = store.spark
     empty = spark.createDataFrame([], "audit_id bigint, table_name string, row_id bigint, "
                                       "column_name string, old_value string, "
@@ -254,16 +256,15 @@ def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
             continue
         up = (updates[name].groupBy("id")
               .agg(F.max(F.struct(*spec.business_names)).alias("u")).select("id", "u.*"))
-        where = store.read(name).select("id", _month().alias("old_month"))
-        matched[name] = L.stage(up.join(where, "id", "inner").withColumn("new_month", _month()),
+        where = store.read(name).select("id", month_key(name).alias("old_month"))
+        matched[name] = L.stage(up.join(where, "id", "inner").withColumn("new_month", month_key(name)),
                                 f"{work}/{name}-matched")
     parts = [m.select(F.lit(n).alias("t"), F.explode(F.array("old_month", "new_month")).alias("m"))
              for n, m in matched.items()]
     months: dict[str, list[str]] = {n: [] for n in matched}
     if parts:
         for r in reduce(DataFrame.unionByName, parts).distinct().collect():
-            if r["m"] is not None:
-                months[r["t"]].append(r["m"])
+            months[r["t"]].append(r["m"])
     replaced, changes = {}, []
     for name, up in matched.items():
         if not months[name]:

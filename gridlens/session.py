@@ -41,8 +41,9 @@ def build_session(master: str | None = None, app_name: str = "gridlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none, as in a local run, a fresh folder is
-    created and registered as the checkpoint folder.
+    When a local session names none, a fresh folder is created and registered
+    as the checkpoint folder. A cluster's executors would not share such a
+    folder, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -52,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="gridlens-checkpoints-")
     sc.setCheckpointDir(path)
     return path

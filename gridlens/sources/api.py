@@ -1,39 +1,34 @@
-"""Fetching API documents as a Spark source.
+"""Fetching API documents with Spark.
 
-Every request window (dataset, area, first and last day) is one input
-partition of a Python data source, so the fetches run in parallel on the
-executors and a lost task refetches only its own window. The rows have the
-layout of the landing table (`api_responses`), so a fetch feeds the document
-check and the flattening jobs directly, and can be appended to the landing
-as it is.
-
-Two transports share the same request windows:
+A fetch plan is a DataFrame of request windows (dataset, area, first and last
+day). Its rows are spread over the executors, which request one document per
+window. The result has the layout of the landing table (`api_responses`), so
+it feeds the document check and the flattening jobs directly, and can be
+appended to the landing as it is.
 
 - ``http(s)://`` base URLs call the public API, one GET per window, with a
   timeout and a few retries on server errors and dropped connections; a
   window that never answers gets a null status and is quarantined by the
   document check like any other failed fetch.
-- ``file://`` base URLs read a mirror of earlier fetches on a shared mount,
-  as written by `write_mirror` (one folder per window, partitioned by
-  dataset, area and window); a missing window reads as status 404. The
-  whole mirror is read in bulk by `read_mirror`.
+- Any other base URL is a mirror of earlier fetches, as written by
+  `write_mirror`, on any store that Spark reads; a missing window reads as
+  status 404.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
-import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from gridlens.schemas import API_RESPONSES_SCHEMA
 
@@ -54,8 +49,6 @@ ENDPOINTS = {
 START_SUFFIX = "T00:00"
 END_SUFFIX = "T23:59"
 
-SOURCE_NAME = "gridlens_api"
-
 WINDOW_KEY = ("dataset", "geo_id", "window_start", "window_end")
 MIRROR_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -65,12 +58,6 @@ MIRROR_SCHEMA = T.StructType([
     T.StructField("window_end", T.DateType()),
 ])
 
-# Upper bound on the windows of one fetch. A plan holds one window per
-# dataset, area and calendar year (month for prices), so it grows with the
-# calendar and the number of areas, never with the data; the bound keeps
-# the plan, which travels inside the read options, small.
-MAX_WINDOWS = 200_000
-
 
 def request_url(base_url: str, dataset: str, geo_id: int, first: dt.date, last: dt.date,
                 geo_limit: str | None = None) -> str:
@@ -87,12 +74,6 @@ def request_url(base_url: str, dataset: str, geo_id: int, first: dt.date, last:
     return f"{base_url.rstrip('/')}/{path}?{urllib.parse.urlencode(params)}"
 
 
-def mirror_dir(base: str, dataset: str, geo_id: int, first: dt.date, last: dt.date) -> str:
-    """The folder in which a mirror keeps the document of one window."""
-    return os.path.join(base, f"dataset={dataset}", f"geo_id={geo_id}",
-                        f"window_start={first.isoformat()}", f"window_end={last.isoformat()}")
-
-
 def response_id(dataset: str, geo_id: int, first: dt.date, last: dt.date,
                 fetched_at: dt.datetime) -> int:
     """A stable 63-bit id of one fetch, so reruns of the same fetch agree."""
@@ -118,100 +99,39 @@ def _http_get(url: str, timeout: float, attempts: int, backoff: float) -> tuple[
     return None, None
 
 
-def _file_get(folder: str) -> tuple[int, str | None]:
-    names = sorted(n for n in os.listdir(folder) if not n.startswith((".", "_"))) \
-        if os.path.isdir(folder) else []
-    if not names:
-        return 404, None
-    with open(os.path.join(folder, names[-1]), encoding="utf-8") as fh:
-        body = fh.read()
-    return 200, body[:-1] if body.endswith("\n") else body
-
-
-class _Window(InputPartition):
-    def __init__(self, dataset: str, geo_id: int, first: str, last: str):
-        super().__init__((dataset, geo_id, first, last))
-        self.dataset, self.geo_id, self.first, self.last = dataset, geo_id, first, last
-
-
-class _Reader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.windows = json.loads(options["windows"])
-        self.base_url = options.get("base_url", DEFAULT_BASE_URL)
-        self.geo_limits = json.loads(options.get("geo_limits", "{}"))
-        self.timeout = float(options.get("timeout", "60"))
-        self.attempts = int(options.get("attempts", "4"))
-        self.backoff = float(options.get("backoff", "2"))
-
-    def partitions(self):
-        return [_Window(d, int(g), s, e) for d, g, s, e in self.windows]
-
-    def read(self, partition: _Window):
-        first = dt.date.fromisoformat(partition.first)
-        last = dt.date.fromisoformat(partition.last)
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        if self.base_url.startswith("file://"):
-            status, body = _file_get(mirror_dir(self.base_url[len("file://"):], partition.dataset,
-                                                partition.geo_id, first, last))
-        else:
-            url = request_url(self.base_url, partition.dataset, partition.geo_id, first, last,
-                              self.geo_limits.get(str(partition.geo_id)))
-            status, body = _http_get(url, self.timeout, self.attempts, self.backoff)
-        yield (response_id(partition.dataset, partition.geo_id, first, last, fetched_at),
-               partition.dataset, partition.geo_id, first, last, fetched_at, status, body)
-
-
-class ApiDocuments(DataSource):
-    """Python data source: one row per requested window with the fetched
-    document. Options: `windows` (JSON list of [dataset, geo_id, first day,
-    last day]), `base_url`, `geo_limits` (JSON map of geo_id to the API's
-    region name), `timeout` (seconds), `attempts` and `backoff` (seconds)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self):
-        return API_RESPONSES_SCHEMA
-
-    def reader(self, schema):
-        return _Reader(self.options)
-
-
 def fetch_windows(spark: SparkSession, plan: DataFrame, base_url: str = DEFAULT_BASE_URL,
                   geo_limits: dict[int, str] | None = None, timeout: float = 60,
-                  attempts: int = 4) -> DataFrame:
-    """Fetch the document of every window of `plan` (dataset, geo_id,
-    window_start, window_end), one input partition per window.
-
-    The plan is a calendar of requests, bounded by MAX_WINDOWS; its size is
-    checked before it is brought to the driver to build the partitions.
-    """
+                  attempts: int = 4, backoff: float = 2) -> DataFrame:
+    """The document of every distinct window of `plan` (dataset, geo_id,
+    window_start, window_end). Each use of the result fetches again, so write
+    it before working on it."""
     # A window without a dataset, area or day cannot be requested.
-    windows = (plan.select("dataset", "geo_id", "window_start", "window_end").dropna()
+    windows = (plan.select(*WINDOW_KEY).dropna()
                .filter(F.col("dataset").isin(list(ENDPOINTS))).distinct())
-    n = windows.count()
-    if n > MAX_WINDOWS:
-        raise ValueError(f"{n} request windows exceed the bound of {MAX_WINDOWS}; "
-                         "split the plan by dataset or period")
-    rows = windows.orderBy("dataset", "geo_id", "window_start").collect()
-    spec = [[r.dataset, int(r.geo_id), r.window_start.isoformat(), r.window_end.isoformat()]
-            for r in rows]
-    spark.dataSource.register(ApiDocuments)
-    return (spark.read.format(SOURCE_NAME)
-            .option("windows", json.dumps(spec))
-            .option("base_url", base_url)
-            .option("geo_limits", json.dumps({str(k): v for k, v in (geo_limits or {}).items()}))
-            .option("timeout", str(timeout))
-            .option("attempts", str(attempts))
-            .load())
+    if not base_url.startswith(("http://", "https://")):
+        found = read_mirror(spark, base_url)
+        number = F.xxhash64(*WINDOW_KEY)
+        return windows.join(found, list(WINDOW_KEY), "left").select(
+            F.coalesce("response_id", F.greatest(number, -(number + 1))).alias("response_id"),
+            *WINDOW_KEY, F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"),
+            F.coalesce("status", F.lit(404)).alias("status"), "body")
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for w in batch.itertuples(index=False):
+                url = request_url(base_url, *w, (geo_limits or {}).get(w.geo_id))
+                now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+                status, body = _http_get(url, timeout, attempts, backoff)
+                yield pd.DataFrame([(response_id(*w, now), *w, now, status, body)],
+                                   columns=API_RESPONSES_SCHEMA.names)
+
+    return windows.repartition(*WINDOW_KEY).mapInPandas(fetch, API_RESPONSES_SCHEMA)
 
 
 def write_mirror(responses: DataFrame, path: str) -> None:
     """Keep the latest successful document of every window as a mirror: one
     text file per window, in folders partitioned by dataset, area and window
-    (read back in bulk by `read_mirror`, or window by window by
-    `fetch_windows` with a ``file://`` base)."""
+    (read back by `read_mirror`, or by `fetch_windows` with its path)."""
     latest = (responses.filter(F.col("status") == 200)
               .groupBy(*WINDOW_KEY)
               .agg(F.max_by("body", F.struct("fetched_at", "response_id")).alias("body")))

@@ -13,11 +13,29 @@ from gridlens.schemas import (API_RESPONSES_SCHEMA, AUDIT_LOG_SCHEMA, FACT_TABLE
                               LOAD_MARKS_SCHEMA)
 
 
+def _on_store(path: str):
+    """The file system of a path, as the active session reads it, and the path on it."""
+    sc = SparkSession.getActiveSession().sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()), target
+
+
+def _exists(path: str) -> bool:
+    if SparkSession.getActiveSession() is None:
+        return os.path.exists(path)
+    store, target = _on_store(path)
+    return store.exists(target)
+
+
+def is_file(path: str) -> bool:
+    store, target = _on_store(path)
+    return store.exists(target) and store.getFileStatus(target).isFile()
+
+
 def table_path(root: str, name: str) -> str:
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
-    return path
+    """A table's Parquet file or folder: name.parquet, else name."""
+    path = f"{root.rstrip('/')}/{name}"
+    return path if not _exists(f"{path}.parquet") and _exists(path) else f"{path}.parquet"
 
 
 def schema_of(name: str) -> T.StructType:

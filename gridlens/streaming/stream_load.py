@@ -24,7 +24,8 @@ from gridlens.plans.loads import commit_tables, stage_documents
 from gridlens.plans.quality import coverage
 from gridlens.schemas import API_RESPONSES_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
-from gridlens.sources.store import LOAD_MARKS, Store, attach_tables
+from gridlens.sources.store import LOAD_MARKS, Store, attach_tables, month_key
+from gridlens.sources.tables import is_file, table_path
 
 MARK_KEY = ["dataset", "geo_id", "day"]
 
@@ -47,7 +48,8 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
     version = store.manifest()["version"]
     docs = stage_documents(raw, work)
     winners = L.stage(L.covering_winners(docs), f"{work}/winners")
-    fresh = L.stage(newer_than_marks(winners, store.read(LOAD_MARKS)), f"{work}/fresh")
+    covered = [r["m"] for r in winners.select(month_key(LOAD_MARKS).alias("m")).distinct().collect()]
+    fresh = L.stage(newer_than_marks(winners, store.read(LOAD_MARKS, covered)), f"{work}/fresh")
     points = L.stage(L.latest_points(docs, fresh), f"{work}/points")
     plan = {name: (L.dataset_batch(points, name),
                    fresh.filter(F.col("dataset") == name).select("geo_id", "day"))
@@ -66,13 +68,16 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
 
 
 def stream_load(spark: SparkSession, landing: str, store: Store, checkpoint: str, work: str,
-                file_glob: str = "*.parquet", files_per_batch: int | None = None,
+                files_per_batch: int | None = None,
                 loaded_date: dt.date = AS_OF, loaded_time: str = LOAD_TIME) -> None:
-    """Run the streaming load over everything landed so far and stop
+    """Run the streaming load over everything landed so far (`landing` is a
+    Parquet file or a folder that receives files) and stop
     (trigger availableNow); rerun it on the same checkpoint to pick up new
     files only."""
-    reader = (spark.readStream.schema(API_RESPONSES_SCHEMA)
-              .option("pathGlobFilter", file_glob))
+    reader = spark.readStream.schema(API_RESPONSES_SCHEMA)
+    if is_file(landing):  # a stream reads folders only
+        landing, name = landing.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(landing)
@@ -93,6 +98,6 @@ def run_stream_load(spark: SparkSession, root: str) -> DataFrame:
     documents of `root` into it, and report the store's coverage."""
     work = new_work_dir(spark, "stream")
     store = attach_tables(spark, root, f"{work}/store")
-    stream_load(spark, root, store, f"{work}/checkpoint", f"{work}/batches",
-                file_glob="api_responses.parquet")
+    stream_load(spark, table_path(root, "api_responses"), store, f"{work}/checkpoint",
+                f"{work}/batches")
     return coverage(store.tables()).select("table_name", "row_count", "first_day", "last_day")

@@ -75,7 +75,7 @@ def test_mirror_round_trip_keeps_latest_successful_document(spark):
     }
 
 
-def test_fetch_windows_reads_one_partition_per_window(spark):
+def test_fetch_windows_reads_each_distinct_window_once(spark):
     base = os.path.join(tempfile.mkdtemp(prefix="mirror-"), "m")
     landing = _landing(spark)
     api.write_mirror(landing, base)
@@ -86,7 +86,7 @@ def test_fetch_windows_reads_one_partition_per_window(spark):
          ("generation", 7, d("2024-01-01"), d("2024-12-31"))],
         "dataset string, geo_id bigint, window_start date, window_end date")
     fetched = api.fetch_windows(spark, plan, base_url=f"file://{base}")
-    assert fetched.rdd.getNumPartitions() == 3
+    assert fetched.count() == 3
     got = {(r.dataset, r.geo_id): (r.status, r.body) for r in fetched.collect()}
     rows = {r.response_id: r for r in landing.collect()}
     assert got == {("demand", 7): (200, rows[2].body), ("demand", 8): (404, None),

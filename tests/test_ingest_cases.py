@@ -79,3 +79,22 @@ def test_conform_flags_bad_labels(spark):
     points = ingest.flat_points(parsed)
     got = {(r.dataset, r.reason): r.points for r in ingest.conform_summary(points).collect()}
     assert got == {("prices", None): 3, ("exchanges", None): 1}
+
+
+def test_only_one_strict_json_value_is_valid(spark):
+    bodies = {
+        '{"included":[]} trailing': "json", "{'included':[]}": "json", '{"included":NaN}': "json",
+        "[] []": "json", "{},{}": "json", "[]": None, "123": None, ' {"included": []} ': None,
+        _doc('"PVPC"', [_pt("2024-10-27T00:00:00.000+02:00", '"12.5"')]): None,
+    }
+    rows = [(i, "prices", 7, D, D, T0, 200, body) for i, body in enumerate(bodies)]
+    parsed = ingest.parse_responses(spark.createDataFrame(rows, API_RESPONSES_SCHEMA))
+    got = {r.response_id: r.reason for r in parsed.collect()}
+    assert got == dict(enumerate(bodies.values()))
+    assert [r.price for r in ingest.flatten(parsed, "prices").collect()] == [12.5]
+
+
+def test_flattening_parses_each_body_once(spark):
+    parsed = ingest.parse_responses(spark.createDataFrame([], API_RESPONSES_SCHEMA))
+    plan = ingest.flatten(parsed, "prices")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

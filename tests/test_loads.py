@@ -8,11 +8,11 @@ from gridlens.operators import load as L
 from gridlens.plans import audit as audit_jobs
 from gridlens.plans.loads import backfill, load_incremental, update_audited
 from gridlens.plans.recovery import recovery_drill
-from gridlens.schemas import FACT_TABLES
+from gridlens.schemas import API_RESPONSES_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
 from gridlens.sources.store import Store, attach_tables
 from gridlens.sources.tables import read_table
-from gridlens.streaming.stream_load import apply_documents
+from gridlens.streaming.stream_load import apply_documents, stream_load
 
 
 @pytest.fixture(scope="module")
@@ -117,40 +117,78 @@ def test_update_given_twice_for_one_id_never_doubles_a_row(spark, small):
     assert got.value_mwh == 2.0 and got.loaded_date == row.loaded_date
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_manifest_marks_give_the_same_pending_ranges_as_a_scan(spark, folder):
-    small = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    from gridlens.plans.loads import store_pending_ranges
-    from gridlens.plans.quality import pending_ranges
-
-    def both(store):
-        cols = ["table_name", "geo_id", "last_day", "pending_start", "pending_end", "pending_days"]
-        fast = sorted(tuple(r) for r in store_pending_ranges(store).select(*cols).collect())
-        slow = sorted(tuple(r) for r in pending_ranges(store.tables()).select(*cols).collect())
-        return fast, slow
-
-    work = new_work_dir(spark, "test-marks")
-    store = attach_tables(spark, small, f"{work}/store")
-    fast, slow = both(store)
-    assert fast == slow
-    raw = read_table(spark, small, "api_responses")
-    backfill(store, raw, f"{work}/b")
-    fast, slow = both(store)
-    assert fast == slow
-    updates = {n: read_table(spark, small, f"{n}_updates") for n in FACT_TABLES}
-    update_audited(store, updates, f"{work}/u")
-    load_incremental(store, raw, f"{work}/i")
-    fast, slow = both(store)
-    assert fast == slow
-    # Marks found by one store object are kept in the manifest for the next.
-    store.commit({}, {})
-    again = Store(spark, f"{work}/store")
-    for name in FACT_TABLES:
-        entry = again.manifest()["tables"][name]
-        assert set(entry["marks"]) == {f for fs in entry["parts"].values() for f in fs}
-        assert "marks" in entry["base"]
-    fast, slow = both(again)
-    assert fast == slow
+def _document(number, area, day, value, fetched="2026-03-31 06:00:00"):
+    # Made-up API document for the test.
+    body = ('{"included":[{"attributes":{"title":"Demanda","values":[{"value":%s,'
+            '"datetime":"%sT00:00:00.000+01:00"}]}}]}' % (value, day))
+    d = dt.date.fromisoformat(day)
+    return (number, "demand", area, d, d, dt.datetime.fromisoformat(fetched), 200, body)
+
+
+def test_daily_load_fills_an_empty_store_and_adds_new_areas(spark):
+    work = new_work_dir(spark, "test-first-load")
+    store = Store(spark, f"{work}/store")
+
+    def load(step, *documents):
+        raw = spark.createDataFrame(documents, API_RESPONSES_SCHEMA)
+        load_incremental(store, raw, f"{work}/{step}")
+        return sorted((r.geo_id, str(r.day), r.value_mwh) for r in store.read("demand").collect())
+
+    assert load("a", _document(1, 7, "2020-01-05", 1.5)) == [(7, "2020-01-05", 1.5)]
+    # Area 8 is new; area 7 has the 5th already, so only the 6th is due.
+    assert load("b", _document(2, 8, "2019-01-01", 2.5), _document(3, 7, "2020-01-05", 9.0),
+                _document(4, 7, "2020-01-06", 3.5)) == [
+        (7, "2020-01-05", 1.5), (7, "2020-01-06", 3.5), (8, "2019-01-01", 2.5)]
+
+
+def test_updates_move_rows_to_and_from_a_null_day_and_replays_do_nothing(spark):
+    work = new_work_dir(spark, "test-null-day")
+    store = Store(spark, f"{work}/store")
+    day, stamp = dt.date(2025, 1, 2), (dt.date(2025, 1, 3), "06:00:00")
+    stored = [(1, 7, day, "Demanda", 1.0, *stamp), (2, 7, None, "Demanda", 2.0, *stamp),
+              (3, 7, day, "Demanda", 3.0, *stamp)]
+    rows = spark.createDataFrame(stored, FACT_TABLES["demand"].schema)
+    store.commit({"demand": store.write_months("demand", rows)}, {"demand": 3})
+
+    def update(step, *images):
+        up = spark.createDataFrame(images, FACT_TABLES["demand"].update_schema)
+        log = update_audited(store, {"demand": up}, f"{work}/{step}").collect()
+        return sorted((r.row_id, r.column_name, r.old_value, r.new_value) for r in log)
+
+    first = [(1, 7, None, "Demanda", 1.0), (2, 7, day, "Demanda", 2.0)]
+    assert update("a", *first) == [(1, "day", "2025-01-02", None), (2, "day", None, "2025-01-02")]
+    assert {r.id: r.day for r in store.read("demand").collect()} == {1: None, 2: day, 3: day}
+    # Another batch of the same day applies; the first one again does not.
+    assert update("b", (3, 7, day, "Demanda", 4.0)) == [(3, "value_mwh", "3.0", "4.0")]
+    assert update("c", *reversed(first)) == []
+    assert {r.id: r.value_mwh for r in store.read("demand").collect()} == {1: 1.0, 2: 2.0, 3: 4.0}
+
+
+def test_stream_reads_a_file_or_a_growing_folder(spark):
+    work = new_work_dir(spark, "test-stream-folder")
+    early, late = _document(1, 7, "2025-01-05", 1.5), _document(2, 7, "2025-01-05", 2.5,
+                                                                "2026-03-31 07:00:00")
+    other = _document(3, 7, "2025-01-04", 5.0)
+
+    def land(*documents):
+        return spark.createDataFrame(documents, API_RESPONSES_SCHEMA).coalesce(1).write.mode("append")
+
+    def stream(landing, name):
+        store = Store(spark, f"{work}/{name}")
+        stream_load(spark, landing, store, f"{work}/{name}-checkpoint",
+                    new_work_dir(spark, "test-stream-batches"))
+        return sorted((str(r.day), r.value_mwh) for r in store.read("demand").collect())
+
+    land(late).parquet(f"{work}/folder")
+    assert stream(f"{work}/folder", "a") == [("2025-01-05", 2.5)]
+    # A restart reads what has landed since; the older fetch of a day changes nothing.
+    land(early).parquet(f"{work}/folder")
+    land(other).parquet(f"{work}/folder")
+    whole = [("2025-01-04", 5.0), ("2025-01-05", 2.5)]
+    assert stream(f"{work}/folder", "a") == whole
+    land(early, late, other).parquet(f"{work}/one")
+    file = spark.read.parquet(f"{work}/one").inputFiles()[0]
+    assert stream(file, "b") == whole
 
 
 def test_stream_batches_in_any_arrival_order_give_the_same_store(spark, small):
