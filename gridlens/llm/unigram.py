@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,7 +31,9 @@ MARKER = "▁"
 #: What a character without a piece costs below the worst piece, per character.
 UNKNOWN_PENALTY = 10.0
 #: Characters that are segmented at once, and distinct words kept for later batches.
-BLOCK_CHARS, CACHE_WORDS = 1_000_000, 400_000
+BLOCK_CHARS, CACHE_WORDS = 500_000, 300_000
+#: Texts that are encoded or decoded, and handed back, at once.
+BATCH = 256
 
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: A line break, or markers with what follows them up to the next marker.
@@ -118,7 +121,7 @@ class Unigram:
         self.score = np.array([s for _, s in self.pieces], float)
         self.longest = max(map(len, texts), default=0)
         self.unknown = min((self.score[i] for i in texts.values()), default=0.0) - UNKNOWN_PENALTY
-        self.cache: dict[str, np.ndarray] = {}
+        self.cache: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.raw = [bytes([b]) if (b := self._byte(p)) is not None else
                     b"" if re.fullmatch("<.+>", p) else p.replace(MARKER, " ").encode()
                     for p, _ in self.pieces]
@@ -184,7 +187,7 @@ class Unigram:
                 out += [which] if which >= 0 else [
                     self.byte_id[b] for b in reversed(word[start:end].encode("utf-8"))]
                 end = start
-            self.cache[word] = np.array(out[::-1], np.int32)
+            self.cache[word] = array("i", out[::-1]).tobytes()
 
     def encode_batch(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text. A marker character that the text itself holds is
@@ -198,15 +201,15 @@ class Unigram:
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
         new = sorted({w for text in split for part in text if part for w in part}
-                     - self.cache.keys(), key=lambda w: (len(w), w))
+                     - self.cache.keys(), key=len)
         while new:  # the longest first, so that words of a block are of like length
             rows = max(1, BLOCK_CHARS // len(new[-1]))
             self._segment(new[-rows:])
             del new[-rows:]
-        marker = np.array([self.byte_id[b] for b in MARKER.encode()], np.int32)
-        none, cache = np.empty(0, np.int32), self.cache
-        return [np.concatenate([none, *(ids for part in text for ids in (
-            [marker] if part is None else map(cache.__getitem__, part)))]) for text in split]
+        marker = np.array([self.byte_id[b] for b in MARKER.encode()], np.int32).tobytes()
+        find = self.cache.__getitem__
+        return [np.frombuffer(b"".join(marker if part is None else b"".join(map(find, part))
+                                       for part in text), np.int32) for text in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids, without the marker that encoding puts first."""
@@ -230,7 +233,8 @@ def encode_texts(text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(model)
         for texts in batches:
-            yield pd.Series(vocabulary.encode_batch(texts), dtype=object)
+            for i in range(0, len(texts), BATCH):
+                yield pd.Series(vocabulary.encode_batch(texts[i:i + BATCH]), dtype=object)
     return encoded(text)
 
 
@@ -240,7 +244,9 @@ def decode_ids(ids: Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(model)
         for rows in batches:
-            yield pd.Series([vocabulary.decode(() if r is None else r) for r in rows], dtype=object)
+            for i in range(0, len(rows), BATCH):
+                yield pd.Series([vocabulary.decode(() if r is None else r)
+                                 for r in rows[i:i + BATCH]], dtype=object)
     return decoded(ids)
 
 
