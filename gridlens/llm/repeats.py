@@ -68,6 +68,21 @@ def anchored(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+class _Hashes:
+    """Hashes of any part of a text: a sum of the bytes' random values times powers
+    of an odd number, scaled back to the first power."""
+
+    def __init__(self, text: np.ndarray):
+        mixed = np.random.default_rng(3).integers(0, 1 << 63, 256).astype(np.uint64)
+        odd = 0x9E3779B97F4A7C15
+        up, self.down = (np.append(np.uint64(1), np.cumprod(np.full(len(text) - 1, np.uint64(x))))
+                         for x in (odd, pow(odd, -1, 1 << 64)))
+        self.sums = np.append(np.uint64(0), np.cumsum(mixed[text] * up))
+
+    def of(self, start: np.ndarray, length: int) -> np.ndarray:
+        return (self.sums[start + length] - self.sums[start]) * self.down[start]
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of text (bytes) ordered by the depth bytes that follow; ties in any order.
 
@@ -79,21 +94,33 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     step = np.append(np.sign(text[:-1].astype(np.int16) - text[1:]), 1)
     at = np.where(step != 0, np.arange(n), n - 1)
     larger = step[np.minimum.accumulate(at[::-1])[::-1]] > 0
-    padded = np.append(text, np.zeros(depth + 8, np.uint8))
+    padded = np.append(text, np.zeros(2 * depth + 16, np.uint8))
+    words, hashes = _words(padded, 0, len(padded) - 7, ">u8"), _Hashes(padded)
 
+    # Sort groups of suffixes by eight bytes at a time, from where their members first
+    # differ: hashes of ever shorter parts tell how far a group agrees.
     small = np.flatnonzero(~larger)
-    group, open_ = np.zeros(len(small), np.int64), np.arange(len(small))
-    for offset in range(0, depth, 8):
-        if not len(open_):
-            break
-        word = _words(padded, offset, n, ">u8")[small[open_]].astype(np.uint64)
+    group, open_, agreed = np.zeros(len(small), np.int64), np.arange(len(small)), 0
+    steps = [8 << k for k in range((depth // 8).bit_length())][::-1]
+    while len(open_):
+        word = words[small[open_] + agreed].astype(np.uint64)
         order = np.lexsort((word, group[open_]))
         small[open_], word, own = small[open_][order], word[order], group[open_]
         new = np.append(True, (own[1:] != own[:-1]) | (word[1:] != word[:-1]))
         first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(open_)))
         group[open_] = np.repeat(open_[first], size)
-        open_ = open_[np.repeat(size > 1, size)]
+        several = np.repeat(size > 1, size)
+        open_, agreed = open_[several], (agreed + np.zeros(len(several), np.int64))[several] + 8
+        size = size[size > 1]
+        first = np.cumsum(size) - size
+        for step in steps if len(open_) else ():
+            # No group needs to agree in more than depth bytes.
+            part = hashes.of(small[open_] + np.minimum(agreed, depth), step)
+            same = np.minimum.reduceat(part, first) == np.maximum.reduceat(part, first)
+            agreed += step * np.repeat(same, size)
+        differ = agreed < depth
+        open_, agreed = open_[differ], agreed[differ]
 
     totals = np.bincount(text, minlength=256)
     ends = np.cumsum(totals)
@@ -133,12 +160,15 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
         whole[begin:begin + size - length + 1] = True
     order = suffix_array(text, length)
     order = order[whole[order]]
-    # Common prefixes of neighbours, eight bytes at a time, as far as they matter.
-    padded = np.append(text, np.zeros(8, np.uint8))
+    # Neighbours with a common prefix of that length: the first bytes sort out most others.
     same = np.arange(len(order) - 1)
-    for offset in [*range(0, length - 8, 8), length - 8]:
-        word = _words(padded, offset, len(text) - offset, "<u8")
-        same = same[word[order[same]] == word[order[same + 1]]]
+    word = _words(text, 0, len(text) - 7, "<u8")
+    for offset in (0, length // 2, length - 8):
+        same = same[word[order[same] + offset] == word[order[same + 1] + offset]]
+    strings = np.lib.stride_tricks.sliding_window_view(text, length)
+    equal = [(strings[order[part]] == strings[order[part + 1]]).all(axis=1)
+             for part in np.array_split(same, len(same) // 10_000 + 1)]
+    same = same[np.concatenate(equal)]
     again = np.zeros(len(text), bool)
     again[order[same]] = again[order[same + 1]] = True
     return [again[b:b + s - length + 1] for b, s in zip(begins, sizes)]
