@@ -105,24 +105,30 @@ def number_rows(df: DataFrame, order: str, base: int | Column, name: str = "id")
 
     Within each input partition, rows are sorted on `order` and numbered by
     position; each (order value, partition) block then gets an offset equal
-    to the rows of all earlier blocks. The blocks table has one row per
-    order value and partition, a bound set by the calendar span and the
-    partition count rather than by the rows. `df` must read the same rows
-    into the same partitions when recomputed, as a Parquet scan does.
+    to the rows of all earlier blocks: those of earlier order values, summed
+    over one row per value, and those of the same value in earlier
+    partitions, summed within the value. `df` must read the same rows into
+    the same partitions when recomputed, as a Parquet scan does.
     """
     d = (df.sortWithinPartitions(order)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id()))
     blocks = d.groupBy(order, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                           F.min("_mid").alias("_m0"))
-    before = F.sum("_n").over(Window.orderBy(F.col(order).asc_nulls_first(), "_pid")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = blocks.select(F.col(order).alias("_key"), F.col("_pid").alias("_part"), "_m0",
-                            F.coalesce(before, F.lit(0)).alias("_before"))
+
+    def rows_before(window) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    starts = (blocks.groupBy(F.col(order).alias("_value")).agg(F.sum("_n").alias("_n"))
+              .select("_value", rows_before(Window.orderBy(F.col("_value").asc_nulls_first()))
+                      .alias("_start")))
+    offsets = (blocks.select(F.col(order).alias("_key"), F.col("_pid").alias("_part"), "_m0",
+                             rows_before(Window.partitionBy(order).orderBy("_pid")).alias("_within"))
+               .join(starts, F.col("_key").eqNullSafe(F.col("_value"))))
     base_col = base if isinstance(base, Column) else F.lit(int(base))
     out = d.join(offsets, F.col(order).eqNullSafe(F.col("_key")) & (F.col("_pid") == F.col("_part")))
-    return out.select(*df.columns, (base_col + F.col("_before") + (F.col("_mid") - F.col("_m0")) + 1)
-                      .cast("bigint").alias(name))
+    return out.select(*df.columns, (base_col + F.col("_start") + F.col("_within")
+                                    + (F.col("_mid") - F.col("_m0")) + 1).cast("bigint").alias(name))
 
 
 def stamp(df: DataFrame, loaded_date: dt.date, loaded_time: str) -> DataFrame:

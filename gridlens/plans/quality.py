@@ -47,14 +47,18 @@ def pending_ranges(tables: dict[str, DataFrame], as_of: dt.date = AS_OF,
 def pending_after(last: DataFrame, as_of: dt.date = AS_OF, epoch: dt.date = EPOCH) -> DataFrame:
     """Pending ranges from each table's latest day per area (`last`:
     table_name, geo_id, last_day). Every area known to any table gets a
-    range for every table."""
-    names = F.array(*[F.lit(n) for n in FACT_TABLES])
-    grid = (last.select("geo_id").distinct()
-            .select(F.explode(names).alias("table_name"), "geo_id"))
-    j = grid.join(last, ["table_name", "geo_id"], "left")
+    range for every table; rows without an area always start at the epoch."""
+    def known(name: str):
+        return F.max(F.when((F.col("table_name") == name) & F.col("geo_id").isNotNull(),
+                            F.col("last_day")))
+
+    areas = last.groupBy("geo_id").agg(F.array(*[
+        F.struct(F.lit(n).alias("table_name"), known(n).alias("last_day")) for n in FACT_TABLES
+    ]).alias("tables"))
     start = F.coalesce(F.date_add("last_day", 1), F.lit(epoch))
-    out = j.select("table_name", "geo_id", "last_day", start.alias("pending_start"),
-                   F.lit(as_of).alias("pending_end"))
+    out = areas.select("geo_id", F.inline("tables")).select(
+        "table_name", "geo_id", "last_day", start.alias("pending_start"),
+        F.lit(as_of).alias("pending_end"))
     out = out.filter(F.col("pending_start") <= F.col("pending_end"))
     return out.withColumn("pending_days",
                           (F.datediff("pending_end", "pending_start") + 1).cast("int"))
@@ -99,10 +103,11 @@ def duplicate_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_price_keys(prices: DataFrame) -> DataFrame:
     """Price natural keys stored more than once, with the competing values
     and the most recently loaded row. Aggregates per key and price first, so
-    the distinct price count needs no distinct aggregate."""
+    the distinct price count needs no distinct aggregate; one shuffle by key
+    serves both steps."""
     key = list(FACT_TABLES["prices"].natural_key)
     latest = F.struct("loaded_date", "loaded_time", "id", "price")
-    per_price = prices.groupBy(*key, "price").agg(
+    per_price = prices.repartition(*key).groupBy(*key, "price").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id"), F.max("id").alias("max_id"),
         F.max(latest).alias("latest"))
     per_key = per_price.groupBy(*key).agg(
@@ -123,10 +128,11 @@ def _hours_in_day(day: str = "day"):
 
 def price_slot_completeness(prices: DataFrame) -> DataFrame:
     """Per area, day and series: distinct (time, offset) slots against the
-    expected hourly or quarter-hourly count, allowing for clock changes."""
+    expected hourly or quarter-hourly count, allowing for clock changes. One
+    shuffle by area, day and series serves both the slots and their count."""
     rows = prices.filter(F.col("day").isNotNull() & F.col("local_time").isNotNull()
                          & F.col("series").isNotNull())
-    per_slot = rows.groupBy("geo_id", "day", "series", "local_time", "utc_offset").agg(
+    per_slot = rows.repartition("geo_id", "day", "series").groupBy("geo_id", "day", "series", "local_time", "utc_offset").agg(
         F.count(F.lit(1)).alias("n"))
     agg = per_slot.groupBy("geo_id", "day", "series").agg(
         F.count(F.lit(1)).alias("slots"),
