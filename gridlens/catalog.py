@@ -10,15 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import (annual, audit, exchanges, generation, ingest, loads, prices, quality,
-                            recovery, refresh)
+from gridlens.plans import (annual, audit, daily, exchanges, generation, ingest, loads, prices,
+                            quality, recovery, refresh)
 from gridlens.streaming import stream_load
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = (annual, audit, exchanges, generation, ingest, loads, prices, quality, recovery,
+    modules = (annual, audit, daily, exchanges, generation, ingest, loads, prices, quality, recovery,
                refresh, stream_load)
     out: dict[str, Job] = {}
     for m in modules:
