@@ -70,3 +70,7 @@ CRISIS_YEAR = 2022
 RECENT_SINCE_YEAR = 2022
 BACKFILL_START = _dt.date(2024, 1, 1)
 LOAD_TIME = "06:00:00"
+# Days, the as-of day included, that the daily run asks for again each time.
+REFRESH_DAYS = 7
+# The past day whose end state the restore job rebuilds.
+RESTORE_DAY = _dt.date(2026, 3, 15)
