@@ -162,7 +162,8 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
                   loaded_date: dt.date, loaded_time: str, base_version: int,
                   batch_id: str | None = None,
                   before_publish: Callable[[], None] | None = None,
-                  extra: dict[str, dict[str, str | None]] | None = None) -> None:
+                  extra: dict[str, dict[str, str | None]] | None = None,
+                  stream: str | None = None) -> None:
     """Rewrite every table of `plan` (table -> (batch, cleared area-days))
     and publish them, with any `extra` month folders, in one manifest."""
     replaced, max_ids = dict(extra or {}), {}
@@ -174,7 +175,7 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
                                                        loaded_date, loaded_time)
     if before_publish is not None:
         before_publish()
-    store.commit(replaced, max_ids, batch_id=batch_id, base_version=base_version)
+    store.commit(replaced, max_ids, batch_id=batch_id, base_version=base_version, stream=stream)
 
 
 def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,

@@ -105,25 +105,27 @@ def monthly_prices_by_series(prices: DataFrame) -> DataFrame:
     return monthly_matrix(prices, by=("series",))
 
 
-def band_stats(prices: DataFrame) -> DataFrame:
-    """Unrounded per area, year and time-of-day band: exact sum, count,
-    minimum and maximum of the prices."""
+def band_stats(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unrounded per area, optional `by` labels, year and time-of-day band:
+    exact sum, count, minimum and maximum of the prices."""
     return (valid_prices(prices).filter(F.col("local_time").isNotNull())
-            .groupBy("geo_id", year_of("day").alias("year"),
+            .groupBy("geo_id", *by, year_of("day").alias("year"),
                      time_band("local_time").alias("band"))
             .agg(*_price_stats()))
 
 
-def band_prices(prices: DataFrame) -> DataFrame:
+def band_prices(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Year-by-band price matrix with AVG, MAX and MIN rows over the raw
-    prices of each band (no total)."""
-    rows = _stat_rows(band_stats(prices), ["geo_id", "year"], "band")
+    prices of each band (no total). `by` ("series", say) keeps unlike prices
+    apart."""
+    keys = ["geo_id", *by, "year"]
+    rows = _stat_rows(band_stats(prices, by), keys, "band")
     bands = [F.max(F.when(F.col("band") == name, F.col("value"))).alias(name)
              for name, _ in PRICE_BANDS]
-    matrix = (rows.groupBy("geo_id", "year", "stat").agg(*bands)
+    matrix = (rows.groupBy(*keys, "stat").agg(*bands)
               .withColumn("_order", _stat_order(BAND_STAT_ORDER)))
-    matrix = rank_within(matrix, ["geo_id"], [F.col("year").asc(), F.col("_order").asc()], "id")
-    return matrix.select("geo_id", F.col("id").cast("int"), "year", "stat",
+    matrix = rank_within(matrix, ["geo_id", *by], [F.col("year").asc(), F.col("_order").asc()], "id")
+    return matrix.select("geo_id", *by, F.col("id").cast("int"), "year", "stat",
                          *[name for name, _ in PRICE_BANDS])
 
 

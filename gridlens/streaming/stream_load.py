@@ -40,9 +40,10 @@ def newer_than_marks(winners: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
-                    loaded_date: dt.date = AS_OF, loaded_time: str = LOAD_TIME) -> bool:
+                    loaded_date: dt.date = AS_OF, loaded_time: str = LOAD_TIME,
+                    stream: str | None = None) -> bool:
     """Apply one batch of landed documents to the store; False when the
-    batch was applied before."""
+    batch was applied before. `stream` names the stream it belongs to."""
     if store.applied(batch_id):
         return False
     version = store.manifest()["version"]
@@ -63,7 +64,8 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
                                                         "left_anti")
         folders = store.write_months(LOAD_MARKS, kept.unionByName(mark_rows))
         extra[LOAD_MARKS] = {m: folders.get(m) for m in mark_months}
-    commit_tables(store, plan, loaded_date, loaded_time, version, batch_id=batch_id, extra=extra)
+    commit_tables(store, plan, loaded_date, loaded_time, version, batch_id=batch_id, extra=extra,
+                  stream=stream)
     return True
 
 
@@ -85,7 +87,7 @@ def stream_load(spark: SparkSession, landing: str, store: Store, checkpoint: str
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         apply_documents(store, batch, f"{work}/batch-{epoch_id}", f"stream-{stream_key}-{epoch_id}",
-                        loaded_date, loaded_time)
+                        loaded_date, loaded_time, stream_key)
 
     query = (source.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
