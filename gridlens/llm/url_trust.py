@@ -1,11 +1,12 @@
-"""Filter URLs by rules and by trust that spreads over links between hosts.
+"""Filter URLs by rules and by where a host's links lead.
 
 Rules decide for their hosts and paths. Where none applies, the host's standing
-does: personalised PageRank carries trust from hosts with allowed pages along
-the links, and distrust from hosts with blocked pages against them, since who
-links to a bad host is suspect. A host is blocked if its share of all distrust
-is a set multiple of its share of all trust plus an even share, so that little
-evidence never blocks.
+does. Think of a reader who opens a page of the host: if a rule decides on it,
+the reader stops there, and otherwise mostly follows a link to another host.
+Distrust is the chance to stop at a blocked page, trust that to stop at an
+allowed one. Both are shares of the host's own pages and links, so neither the
+number of hosts nor how many link to the same bad one changes them. A host is
+blocked if its distrust is a set multiple of its trust and not small.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ Rule = tuple[str, str, str]
 ROUNDS, DAMPING = 12, 0.85
 #: Hosts are blocked from this ratio of distrust to trust up.
 RATIO = 2.0
+#: With less distrust a host is never blocked, so that a few of many links do not
+#: decide. A host half of whose links lead straight to blocked pages has a little more.
+LEAST = 0.4
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -58,28 +62,21 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
                  damping: float = DAMPING) -> DataFrame:
     """Rows (node, trust, distrust) from links (src, dst, weight) and seeds
-    (node, allowed, blocked: numbers of pages)."""
-    def share(df: DataFrame, start: str, end: str, trusting: bool) -> DataFrame:
-        total = df.groupBy(start).agg(F.sum("weight").alias("total"))
-        part, none = F.col("weight") / F.col("total"), F.lit(0.0)
-        return df.join(total, start).select(
-            F.col(start).alias("node"), F.col(end).alias("to"),
-            (part if trusting else none).alias("t"), (none if trusting else part).alias("d"))
-
-    flow = staged(share(links, "src", "dst", True).unionByName(share(links, "dst", "src", False)),
-                  "trust-flow")
-    total = seeds.agg(F.greatest(F.sum("allowed"), F.lit(1)).alias("all_allowed"),
-                      F.greatest(F.sum("blocked"), F.lit(1)).alias("all_blocked"))
-    seeds = staged(seeds.join(F.broadcast(total)).select(  # one row
-        "node", (F.col("allowed") / F.col("all_allowed")).alias("trust"),
-        (F.col("blocked") / F.col("all_blocked")).alias("distrust")), "trust-seeds")
-    again = seeds.select("node", *[(F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust")])
-    ranks = seeds
+    (node, pages, allowed, blocked: numbers of pages)."""
+    own = staged(seeds.select(
+        "node", (F.col("allowed") / F.col("pages")).alias("trust"),
+        (F.col("blocked") / F.col("pages")).alias("distrust")), "trust-seeds")
+    undecided = own.select(F.col("node").alias("src"),
+                           (1 - F.col("trust") - F.col("distrust")).alias("undecided"))
+    total = links.groupBy("src").agg(F.sum("weight").alias("total")).join(undecided, "src", "left")
+    part = F.col("weight") / F.col("total") * F.coalesce("undecided", F.lit(1.0)) * damping
+    flow = staged(links.join(total, "src").select("src", "dst", part.alias("part")), "trust-flow")
+    ranks = own
     for _ in range(rounds):
-        sent = flow.join(ranks, "node").select(
-            F.col("to").alias("node"), (F.col("t") * F.col("trust") * damping).alias("trust"),
-            (F.col("d") * F.col("distrust") * damping).alias("distrust"))
-        ranks = staged(sent.unionByName(again).groupBy("node").agg(
+        met = flow.join(ranks, flow["dst"] == ranks["node"]).select(
+            F.col("src").alias("node"), (F.col("part") * F.col("trust")).alias("trust"),
+            (F.col("part") * F.col("distrust")).alias("distrust"))
+        ranks = staged(met.unionByName(own).groupBy("node").agg(
             F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "trust-ranks")
     return ranks
 
@@ -88,18 +85,17 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], ratio:
                url_col: str = "url") -> DataFrame:
     """pages with host, path, rule and verdict, which replace columns of these names.
 
-    Null urls and those without :// have an empty host and path. A host that no
-    trust or distrust reaches is allowed.
+    Null urls and those without :// have an empty host and path. A host whose
+    pages and links lead to no decided page is allowed.
     """
     parts = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
     parts = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     seeds = parts.groupBy(F.col("host").alias("node")).agg(
+        F.count("*").alias("pages"),
         F.count_if(F.col("_rule.verdict") == "allow").alias("allowed"),
         F.count_if(F.col("_rule.verdict") == "block").alias("blocked"))
-    ranks = spread_trust(links, seeds)
-    even = 1 / max(1, seeds.count())
-    standing = ranks.select(F.col("node").alias("_node"),
-                            (F.col("distrust") >= (F.col("trust") + even) * ratio).alias("_bad"))
+    bad = (F.col("distrust") >= F.col("trust") * ratio) & (F.col("distrust") >= LEAST)
+    standing = spread_trust(links, seeds).select(F.col("node").alias("_node"), bad.alias("_bad"))
     return (parts.join(standing, F.col("host") == F.col("_node"), "left")
             .withColumn("rule", F.col("_rule.rule"))
             .withColumn("verdict", F.coalesce("_rule.verdict", F.when(F.col("_bad"), "block"),

@@ -164,6 +164,23 @@ def test_distrust_blocks_hosts_that_link_to_blocked_ones(spark):
     assert got[None][:2] == ("", "") and got["http://good.example/#top"][1] == "/"
 
 
+def test_link_farms_of_any_size_are_blocked(spark):
+    """Farms of 2, 20 and half of all hosts; of clean hosts some have a few links to a blocked one."""
+    farms = {f"farm{n}-{i}": f"bad{n}" for n in (2, 20, 80) for i in range(n)}
+    clean = [f"clean{i}" for i in range(54)]
+    links = [(farm, bad, 5) for farm, bad in farms.items()]
+    links += [(farm, "farm80-0", 1) for farm in farms if farm != "farm80-0"]
+    links += [(c, clean[i - 1], 8) for i, c in enumerate(clean)] + [(c, "bad2", 1) for c in clean[::6]]
+    links += [(c, "good", 1) for c in clean[20:]] + [("good", c, 1) for c in clean]
+    hosts = [*farms, *clean, "good", "bad2", "bad20", "bad80"]
+    rules = [("good", "/", "allow"), *((f"bad{n}", "/", "block") for n in (2, 20, 80))]
+    judged = url_trust.judge_urls(
+        spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string"),
+        spark.createDataFrame(links, "src string, dst string, weight long"), rules)
+    blocked = {r.host for r in judged.collect() if r.verdict == "block"}
+    assert blocked == {*farms, "bad2", "bad20", "bad80"}
+
+
 def test_shards_are_even_and_slots_gapless(spark, odd, none):
     docs = spark.createDataFrame([(i, f"text {i % 150}", i % 7 + 1) for i in range(600)],
                                  "doc_id long, text string, shard int").withColumn("bytes", F.col("shard"))
