@@ -91,6 +91,18 @@ def test_personal_data_is_confirmed_and_masked(spark, none):
     assert pii.find_pii(none).count() == 0
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    spaced = "DE89 3704 0044 0532 0130 00"
+    texts = {f"{gb} BIC: X": [gb], f"{de} EUR 500": [de], f"{de} 2024": [de],
+             f"{spaced} {gb} {de}": [spaced, gb, de], f"REF NR12 {gb}": [gb], f"{de}7": []}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [r.text[f.start:f.end] for f in r.findings if f.kind == "iban"]
+           for r in pii.find_pii(docs).collect()}
+    assert got == texts
+    assert [r.text for r in pii.mask_pii(docs).collect()][1] == "[IBAN] EUR 500"
+
+
 def test_removed_bytes_match_brute_force(spark, odd, none, monkeypatch):
     rng = random.Random(2)
     shared = "".join(rng.choice("abc ") for _ in range(90))
