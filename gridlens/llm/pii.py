@@ -118,18 +118,28 @@ KINDS = (
 )
 
 
-def _context(before: Column, after: Column, words: str) -> Column:
-    near = F.concat_ws(" ", F.right(before, F.lit(CONTEXT)), F.left(after, F.lit(CONTEXT)))
+def _near(gaps: Column, hits: Column, i: Column, words: str) -> Column:
+    """Whether a context word stands near hit i, be it beyond or in other hits.
+
+    No hit is empty, so as many gaps and hits as characters reach far enough.
+    """
+    def part(*texts: Column) -> Column:
+        return F.concat(*[F.coalesce(t, F.lit("")) for t in texts])
+
+    before = F.transform(F.sequence(F.greatest(i - CONTEXT, F.lit(0)), i), lambda j: F.right(
+        part(F.get(hits, j - 1), F.get(gaps, j)), F.lit(CONTEXT)))
+    after = F.transform(F.sequence(i + 1, F.least(i + CONTEXT, F.size(hits))), lambda j: F.left(
+        part(F.get(gaps, j), F.get(hits, j)), F.lit(CONTEXT)))
+    near = F.concat_ws(" ", F.right(F.array_join(before, ""), F.lit(CONTEXT)),
+                       F.left(F.array_join(after, ""), F.lit(CONTEXT)))
     return F.lower(near).rlike(words)
 
 
 def _accepted(kind: Kind, gaps: Column, hits: Column, i: Column) -> tuple[Column, Column]:
     """Whether hit i (from 0) counts, and its score. gaps are the texts around the hits."""
-    hit = F.get(hits, i)
-    score = F.lit(kind.score) + F.when(
-        _context(F.get(gaps, i), F.get(gaps, i + 1), kind.words), 0.3).otherwise(0.0)
-    good = score >= MIN_SCORE
-    return (good & kind.valid(hit) if kind.valid else good), score
+    score = F.lit(kind.score) + F.when(_near(gaps, hits, i, kind.words), 0.3).otherwise(0.0)
+    valid = kind.valid(F.get(hits, i)) if kind.valid else F.lit(True)
+    return (valid if kind.score >= MIN_SCORE else valid & (score >= MIN_SCORE)), score
 
 
 def _findings(kind: Kind, gaps: Column, hits: Column) -> Column:

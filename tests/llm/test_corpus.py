@@ -103,6 +103,16 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert [r.text for r in pii.mask_pii(docs).collect()][1] == "[IBAN] EUR 500"
 
 
+def test_context_words_count_for_every_number_near_them(spark):
+    """Near is up to 48 characters away, which the last number of the third text is not."""
+    texts = [("SSN: 123-45-6789, 234-56-7890, 345-67-8901", 3),
+             ("🎉 123-45-6789, 234-56-7890, 345-67-8901: each an SSN", 3),
+             ("SSN" + " " * 45 + "123-45-6789 234-56-7890", 1), ("123-45-6789, 234-56-7890", 0)]
+    docs = spark.createDataFrame(texts, "text string, n int")
+    assert [len(r.findings) for r in pii.find_pii(docs).collect()] == [n for _, n in texts]
+    assert [r.text.count("[SSN]") for r in pii.mask_pii(docs).collect()] == [n for _, n in texts]
+
+
 def test_removed_bytes_match_brute_force(spark, odd, none, monkeypatch):
     rng = random.Random(2)
     shared = "".join(rng.choice("abc ") for _ in range(90))
