@@ -23,9 +23,7 @@ from gridlens.llm.common import read
 PASSAGE = 512
 #: Documents of each label that the model is fitted on, at most.
 SAMPLE = 2500
-#: Passages of a document that take part in fitting, evenly spread; scores use all.
-FIT_PASSAGES = 48
-#: Passages that are encoded at once, which bounds memory for very long texts.
+#: Passages that are encoded or fitted at once, which bounds memory for very long texts.
 BLOCK = 4096
 
 #: Byte classes: each string is one; letters, digits and bytes above 127 follow, then the rest.
@@ -102,9 +100,9 @@ class Model:
 
     def gradients(self, x: np.ndarray, starts: np.ndarray, y: np.ndarray,
                   w: np.ndarray) -> list[np.ndarray]:
-        """Of the weighted mean log loss."""
+        """Of the log loss, summed with weights w."""
         p, s = self.forward(x, starts)
-        d = (p - y) * w / w.sum()
+        d = (p - y) * w
         dz = np.repeat(d[:, None] * self.score, s["sizes"], axis=0)
         da = (dz * s["h"]).sum(1)
         da = s["a"] * (da - np.repeat(np.add.reduceat(s["a"] * da, starts), s["sizes"]))
@@ -115,6 +113,19 @@ class Model:
                 s["z"].T @ d, np.array(d.sum())]
 
 
+def _gradients(model: Model, bags: list[np.ndarray], y: np.ndarray,
+               w: np.ndarray) -> list[np.ndarray]:
+    """Of the weighted mean log loss, summed over groups of documents of about BLOCK passages."""
+    ends = np.cumsum([len(b) for b in bags])
+    cuts = np.flatnonzero(np.diff(ends // BLOCK)) + 1
+    found = []
+    for part in np.split(np.arange(len(bags)), cuts):
+        x = np.concatenate([bags[i] for i in part]).astype(float)
+        starts = np.cumsum([0] + [len(bags[i]) for i in part[:-1]])
+        found.append(model.gradients(x, starts, y[part], w[part] / w.sum()))
+    return [sum(g) for g in zip(*found)]
+
+
 def fit(bags: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, hidden: int = 32,
         updates: int = 2400, batch: int = 64, rate: float = 0.004, seed: int = 7) -> Model:
     """Fit by about so many updates of Adam in a fixed order, so the same sample
@@ -130,10 +141,8 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, hidden:
     for epoch in range(epochs):
         order = rng.permutation(len(bags))
         for chosen in np.array_split(order, batches):
-            x = np.concatenate([bags[i] for i in chosen]).astype(float)
-            starts = np.cumsum([0] + [len(bags[i]) for i in chosen[:-1]])
             step += 1
-            found = model.gradients(x, starts, labels[chosen], weights[chosen])
+            found = _gradients(model, [bags[i] for i in chosen], labels[chosen], weights[chosen])
             for p, g, m, v in zip(model.parts(), found, mean, square):
                 g = g + 1e-5 * p
                 m += 0.1 * (g - m)
@@ -147,6 +156,8 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
           label_col: str = "quality", sample: int = SAMPLE) -> Model | float:
     """Fit on at most `sample` documents of each label, drawn by a hash of the id.
 
+    All passages of these take part, and the driver holds them encoded, in about
+    1.6 times the size of their texts. Very long texts need a smaller sample.
     Documents weigh as much as their label is frequent in labels. Rows with a
     null label or id, or a label other than 0 and 1, are not used. If fewer than
     two labels occur, returns the constant score: the label, or 0.5 without any.
@@ -161,12 +172,11 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text"))
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            bags = [encode(t) for t in rows["text"]]
-            bags = [b[np.linspace(0, len(b) - 1, min(len(b), FIT_PASSAGES)).astype(int)]
-                    for b in bags]
-            yield pd.DataFrame({"id": rows["_id"], "y": rows["_y"],
-                                "bag": [b.astype(np.float32).tobytes() for b in bags]})
+        for batch in batches:
+            for first in range(0, len(batch), 32):  # few at a time, as texts may be long
+                rows = batch[first:first + 32]
+                yield pd.DataFrame({"id": rows["_id"], "y": rows["_y"],
+                                    "bag": [encode(t).tobytes() for t in rows["text"]]})
 
     rows = (texts.join(F.broadcast(drawn), "_id").select("_id", "_y", "text")
             .mapInPandas(encoded, "id long, y int, bag binary").toPandas()

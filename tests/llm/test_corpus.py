@@ -171,6 +171,16 @@ def test_quality_is_learned_for_documents_not_seen(spark, odd, none):
     assert {r.s for r in odd.select(quality.quality_score(F.col("text"), model).alias("s")).collect()} == {0.5}
 
 
+def test_quality_is_learned_from_every_passage(spark):
+    """Texts of 60 passages that differ in the fifth only."""
+    good, bad = "word " * 6144, "word " * 410 + "$#% " * 120 + "word " * 5638
+    docs = spark.createDataFrame([(i, bad if i % 2 else good, 1 - i % 2) for i in range(12)],
+                                 "doc_id long, text string, quality int")
+    model = quality.train(docs, docs)
+    scores = docs.select("quality", quality.quality_score(F.col("text"), model).alias("score")).collect()
+    assert all(abs(r.quality - r.score) < 0.2 for r in scores)
+
+
 def test_distrust_blocks_hosts_that_link_to_blocked_ones(spark):
     links = spark.createDataFrame([(f"farm{i}", "bad.example", 9) for i in range(2)] + [
         ("good.example", "fine", 9)], "src string, dst string, weight long")
