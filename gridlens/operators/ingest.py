@@ -35,6 +35,12 @@ DOCUMENT = T.StructType([
     T.StructField("included", T.ArrayType(ELEMENT)),
     T.StructField("_corrupt_record", T.StringType()),
 ])
+# A body is parsed as the first of two array elements; the second one holds a mark.
+MARKED_DOCUMENTS = T.ArrayType(T.StructType([
+    T.StructField("included", T.ArrayType(ELEMENT)),
+    T.StructField("mark", T.LongType()),
+]))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # One flattened point of any dataset: the element title (source, series or
 # country), the flow title for exchanges, and the point itself.
@@ -55,9 +61,27 @@ OFFSET_PATTERN = r"^[+-]\d{2}:\d{2}$"
 META = ["response_id", "dataset", "geo_id", "window_start", "window_end", "fetched_at", "status"]
 
 
+# Copied documents whose places may be broadcast, about 40 bytes each.
+MAX_COPIED = 1 << 20
+
+
 def dedupe_responses(raw: DataFrame) -> DataFrame:
-    """One row per response_id; landings with the same id are exact copies."""
-    return raw.dropDuplicates(["response_id"])
+    """One row per response_id; landings with the same id are exact copies.
+
+    Copies in files are found by id and place alone, so no body is shuffled
+    unless more than MAX_COPIED documents landed twice.
+    """
+    if not len(raw._jdf.inputFiles()):
+        return raw.dropDuplicates(["response_id"])
+    place = F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
+    copied = (raw.groupBy(F.col("response_id").alias("_copied"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
+              .where("_n > 1").drop("_n"))
+    if copied.count() > MAX_COPIED:
+        return raw.dropDuplicates(["response_id"])
+    placed = raw.withColumn("_place", place)
+    return (placed.join(F.broadcast(copied), F.col("response_id").eqNullSafe(F.col("_copied")), "left")
+            .where("_first IS NULL OR _place = _first").select(*raw.columns))
 
 
 def _size(arr: Column) -> Column:
@@ -108,12 +132,25 @@ def _exchange_points(included: Column) -> Column:
     return F.coalesce(F.flatten(F.transform(included, per_country)), _empty_points())
 
 
-def _one_json_value(text: Column) -> Column:
-    """Whether text is one strict JSON value and nothing else. Put in
-    brackets, anything after the value breaks the array or adds to it."""
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return (array.isNotNull() & F.try_variant_get(array, "$[0]", "variant").isNotNull()
-            & F.try_variant_get(array, "$[1]", "variant").isNull())
+def _with_mark(body: Column, mark: str, schema: str | T.ArrayType) -> Column:
+    """The array [body, mark]. It has two elements and ends with the mark only
+    if the body is one JSON value: text after the value breaks the array or
+    moves the mark, which follows from the body and so cannot stand in it."""
+    marked = F.concat(F.lit("["), body, F.lit(","), F.format_string(mark, F.xxhash64(body)), F.lit("]"))
+    return F.from_json(marked, schema, STRICT_JSON)
+
+
+def _is_json(body: Column) -> Column:
+    """Whether a body is one JSON value of any kind, repeated keys allowed."""
+    values = _with_mark(body, "%d", "array<string>")
+    return F.coalesce((F.size(values) == 2) & (values[1] == F.xxhash64(body).cast("string")),
+                      F.lit(False))
+
+
+def _misfit(body: Column) -> Column:
+    """Whether some part of a JSON body has another type than a document has there."""
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt_record"}
+    return F.from_json(body, DOCUMENT, options)["_corrupt_record"].isNotNull()
 
 
 def parse_responses(raw: DataFrame) -> DataFrame:
@@ -123,12 +160,15 @@ def parse_responses(raw: DataFrame) -> DataFrame:
     first failing rule: 'status', 'blank', 'json', 'shape'), `points` (point
     count of an accepted document, null when rejected), `body` (kept for
     rejected documents only, for the quarantine) and `pts`, the array of
-    flattened points of an accepted document.
+    flattened points of an accepted document. Only documents that the first
+    parse leaves in doubt are parsed again.
     """
+    body = F.col("body")
     docs = dedupe_responses(raw).select(
-        *META, "body", F.from_json("body", DOCUMENT,
-                                   {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("doc"))
-    included = F.col("doc.included")
+        *META, "body", _with_mark(body, '{"mark":%d}', MARKED_DOCUMENTS).alias("parsed"))
+    included = F.col("parsed")[0]["included"]
+    whole = F.coalesce((F.size("parsed") == 2) & (F.col("parsed")[1]["mark"] == F.xxhash64(body)),
+                       F.lit(False))
     is_exchange = F.col("dataset") == F.lit("exchanges")
     shape_series = (_any(included, _no_title)
                     | _any(included, lambda e: _any(e["attributes"]["values"], _bad_point)))
@@ -136,11 +176,16 @@ def parse_responses(raw: DataFrame) -> DataFrame:
                       | _any(included, lambda e: _any(e["attributes"]["content"], _no_title))
                       | _any(included, lambda e: _any(e["attributes"]["content"], lambda f: _any(
                           f["attributes"]["values"], _bad_point))))
+    # A part of another type reads as null, like a missing one.
+    gaps = included.isNull() | F.when(is_exchange, _any(included, lambda e: (
+        e["attributes"]["content"].isNull()
+        | _any(e["attributes"]["content"], lambda f: f["attributes"]["values"].isNull())))
+    ).otherwise(_any(included, lambda e: e["attributes"]["values"].isNull()))
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
-              .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), "blank")
-              .when(~_one_json_value(F.col("body")), "json")
-              .when(F.col("body").rlike(r"^\s*\{") & F.col("doc._corrupt_record").isNotNull(), "shape")
-              .when(F.when(is_exchange, shape_exchange).otherwise(shape_series), "shape"))
+              .when(body.isNull() | body.rlike(r"^\s*$"), "blank")
+              .when(~whole, F.when(~_is_json(body), "json").when(body.rlike(r"^\s*\{"), "shape"))
+              .when(F.when(is_exchange, shape_exchange).otherwise(shape_series), "shape")
+              .when(gaps, F.when(body.rlike(r"^\s*\{") & _misfit(body), "shape")))
     pts = F.when(is_exchange, _exchange_points(included)).otherwise(_series_points(included))
     checked = docs.select(*META, "body", reason.alias("reason"), pts.alias("_pts"))
     return checked.select(

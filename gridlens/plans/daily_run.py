@@ -75,13 +75,14 @@ def daily_run(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
         plan[name] = (batch, L.range_days(batch))
     counts = [due.groupBy(F.col("dataset").alias("table_name"), "geo_id").agg(
         F.lit(0).cast("long").alias("removed"), F.count(F.lit(1)).alias("added"))]
-    for name, (months, _) in touched_months(plan).items():
+    touched = touched_months(plan)
+    for name, (months, _) in touched.items():
         replaced = store.read(name, months).join(plan[name][1], ["geo_id", "day"], "left_semi")
         counts.append(replaced.groupBy("geo_id").agg(F.count(F.lit(1)).alias("removed")).select(
             F.lit(name).alias("table_name"), "geo_id", "removed", F.lit(0).cast("long").alias("added")))
     changed = L.stage(reduce(DataFrame.unionByName, counts).groupBy("table_name", "geo_id").agg(
         F.sum("removed").alias("removed"), F.sum("added").alias("added")), f"{work}/changed")
-    commit_tables(store, plan, as_of, loaded_time, version)
+    commit_tables(store, plan, as_of, loaded_time, version, touched=touched)
     outcome = (F.when(F.col("state") != "answered", F.col("state"))
                .when(F.col("added") > 0, "loaded").otherwise("empty"))
     return requests.join(changed, ["table_name", "geo_id"], "left").select(

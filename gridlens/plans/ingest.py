@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.labels import AS_OF, BACKFILL_START, DATASETS, WINDOW_UNIT
 from gridlens.operators import ingest
+from gridlens.operators.load import stage
 from gridlens.session import new_work_dir
 from gridlens.sources.tables import read_table
 
@@ -71,21 +72,18 @@ def load_summary(parsed: DataFrame) -> DataFrame:
                     F.sum(failed).over(w).cast("bigint").alias("running_failed"))
 
 
-def write_quarantine(parsed: DataFrame, path: str) -> str:
-    """Write the rejected documents with their reason to `path`."""
-    ingest.quarantine(parsed).write.mode("errorifexists").parquet(path)
-    return path
-
-
 def run_plan_windows(spark: SparkSession, root: str) -> DataFrame:
     return plan_windows(read_table(spark, root, "api_responses"))
 
 
 def run_check_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Classify every landed document and write the quarantine of rejected
-    ones to a fresh folder under the shared checkpoint folder."""
-    parsed = ingest.parse_responses(read_table(spark, root, "api_responses"))
-    write_quarantine(parsed, new_work_dir(spark, "quarantine"))
+    """Classify every landed document and keep the rejected ones, with their
+    reason, in a quarantine beside the verdicts under the shared checkpoint
+    folder. Bodies are parsed once."""
+    work = new_work_dir(spark, "check-responses")
+    parsed = stage(ingest.parse_responses(read_table(spark, root, "api_responses")).drop("pts"),
+                   f"{work}/verdicts")
+    ingest.quarantine(parsed).write.mode("errorifexists").parquet(f"{work}/quarantine")
     return ingest.check_responses(parsed)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.labels import AS_OF, EPOCH, LOAD_TIME, WINDOW_UNIT
@@ -32,12 +32,38 @@ PRICE_COLUMNS = ["geo_id", "day", "local_time", "utc_offset", "series", "price"]
 
 # -- documents and batches ---------------------------------------------------
 
-def stage_documents(raw: DataFrame, work: str) -> DataFrame:
+class RejectedDocuments(RuntimeError):
+    """A load met documents that the check rejects and was told to stop there.
+
+    `rejected` counts them and `quarantine` is the folder that holds them.
+    """
+
+    def __init__(self, rejected: int, first: list[str], quarantine: str):
+        super().__init__(f"{rejected} documents were rejected, first {', '.join(first)}; "
+                         f"all are in {quarantine}")
+        self.rejected, self.quarantine = rejected, quarantine
+
+
+def stage_documents(raw: DataFrame, work: str, on_error: str = "quarantine") -> DataFrame:
     """Parse the landed documents once, keep the rejected ones in a
     quarantine and the per-window summary beside them, and return the staged
-    parsed documents."""
-    docs = L.stage(ingest.parse_responses(raw), f"{work}/documents")
+    parsed documents.
+
+    With `on_error` "fail" instead of "quarantine", any rejected document
+    raises RejectedDocuments. They are counted while the documents are written.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    seen = Observation()
+    parsed = ingest.parse_responses(raw).observe(
+        seen, F.count(F.lit(1)).alias("documents"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    docs = L.stage(parsed, f"{work}/documents")
     ingest.quarantine(docs).write.mode("errorifexists").parquet(f"{work}/quarantine")
+    if on_error == "fail" and seen.get["rejected"]:
+        rejected = raw.sparkSession.read.parquet(f"{work}/quarantine")
+        first = [f"{r['response_id']} ({r['reason']})" for r in
+                 rejected.select("fetched_at", "response_id", "reason").sort("fetched_at", "response_id").take(20)]
+        raise RejectedDocuments(seen.get["rejected"], first, f"{work}/quarantine")
     load_summary(docs).write.mode("errorifexists").parquet(f"{work}/load_summary")
     return docs
 
@@ -163,11 +189,13 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
                   batch_id: str | None = None,
                   before_publish: Callable[[], None] | None = None,
                   extra: dict[str, dict[str, str | None]] | None = None,
-                  stream: str | None = None) -> None:
+                  stream: str | None = None,
+                  touched: dict[str, tuple[list[str], int]] | None = None) -> None:
     """Rewrite every table of `plan` (table -> (batch, cleared area-days))
-    and publish them, with any `extra` month folders, in one manifest."""
+    and publish them, with any `extra` month folders, in one manifest.
+    `touched` is the plan's touched_months where the caller has them."""
     replaced, max_ids = dict(extra or {}), {}
-    for name, (months, rows) in touched_months(plan).items():
+    for name, (months, rows) in (touched or touched_months(plan)).items():
         if not months:
             continue
         batch, cleared = plan[name]
@@ -180,14 +208,16 @@ def commit_tables(store: Store, plan: dict[str, tuple[DataFrame, DataFrame]],
 
 def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
                      epoch: dt.date = EPOCH, loaded_time: str = LOAD_TIME,
-                     before_publish: Callable[[], None] | None = None) -> DataFrame:
+                     before_publish: Callable[[], None] | None = None,
+                     on_error: str = "quarantine") -> DataFrame:
     """Daily load. Each table keeps its own high-water mark per area: only
     points on days after that table's latest stored day (from `epoch` where
     it has none, as for a new area or an empty store) through `as_of` count. For each table and area the batch's own
-    first-to-last day range is replaced, missing days included. Returns the
-    coverage of the store after the load."""
+    first-to-last day range is replaced, missing days included. With `on_error`
+    "fail", a rejected document stops the load before anything is published
+    (see stage_documents). Returns the coverage of the store after the load."""
     version = store.manifest()["version"]
-    docs = stage_documents(raw, work)
+    docs = stage_documents(raw, work, on_error)
     points = latest_batch_points(docs, work)
     last = store.last_days().withColumnRenamed("table_name", "dataset")
     start = F.coalesce(F.date_add("last_day", 1), F.lit(epoch))
@@ -203,13 +233,15 @@ def load_incremental(store: Store, raw: DataFrame, work: str, as_of: dt.date = A
 
 def backfill(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
              loaded_time: str = LOAD_TIME,
-             before_publish: Callable[[], None] | None = None) -> DataFrame:
+             before_publish: Callable[[], None] | None = None,
+             on_error: str = "quarantine") -> DataFrame:
     """Reload history: every calendar window (year, or month for prices)
     of an area that receives a point is replaced whole; failed windows are
-    skipped and other windows keep their rows. Returns the coverage of the
+    skipped, or stop the load with `on_error` "fail", and other windows keep
+    their rows. Returns the coverage of the
     store after the load."""
     version = store.manifest()["version"]
-    docs = stage_documents(raw, work)
+    docs = stage_documents(raw, work, on_error)
     points = latest_batch_points(docs, work).filter(F.col("day") <= F.lit(as_of))
     plan = {}
     for name in FACT_TABLES:
@@ -219,32 +251,19 @@ def backfill(store: Store, raw: DataFrame, work: str, as_of: dt.date = AS_OF,
     return coverage(store.tables(), as_of)
 
 
-def content_id(updates: dict[str, DataFrame]) -> str:
-    """A name for update batches that depends on their rows alone, in any order."""
-    parts = [df.select(F.lit(name).alias("t"), F.xxhash64(*df.columns).alias("a"),
-                       F.xxhash64(F.lit(name), *reversed(df.columns)).alias("b"))
-             for name, df in sorted(updates.items())]
-    if not parts:
-        return "updates-none"
-    r = reduce(DataFrame.unionByName, parts).agg(
-        F.count(F.lit(1)), F.bit_xor("b"), F.sum(F.col("a").cast("decimal(38,0)"))).first()
-    return f"updates-{r[0]}-{r[1]}-{r[2]}"
-
-
 def update_audited(store: Store, updates: dict[str, DataFrame], work: str,
                    as_of: dt.date = AS_OF, loaded_time: str = LOAD_TIME,
                    batch_id: str | None = None) -> DataFrame:
     """Apply update batches (new images keyed by id) to the stored tables
     and append one audit row per changed audited cell; facts and audit rows
-    are published together, and a batch already applied is skipped. Without
-    a `batch_id`, a batch is known by its content. Returns the appended audit
-    rows."""
-    batch_id = batch_id or content_id(updates)
+    are published together. Applying the same images again changes and logs
+    nothing, so a rerun after a stop is safe; a batch with a `batch_id` that
+    was applied before is skipped. Returns the appended audit rows."""
     spark = store.spark
     empty = spark.createDataFrame([], "audit_id bigint, table_name string, row_id bigint, "
                                       "column_name string, old_value string, "
                                       "new_value string, loaded_date date")
-    if store.applied(batch_id):
+    if batch_id is not None and store.applied(batch_id):
         return empty
     version = store.manifest()["version"]
     # New images of stored rows only, with the month each row leaves and the

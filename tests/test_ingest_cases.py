@@ -3,8 +3,11 @@ below is made up for the test."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridlens.operators import ingest
-from gridlens.schemas import API_RESPONSES_SCHEMA
+from gridlens.schemas import API_RESPONSES_SCHEMA, MAX_LABEL_LENGTH
+from gridlens.session import new_work_dir
 
 T0 = dt.datetime(2026, 4, 1, 5, 0, 0)
 D = dt.date(2024, 10, 27)
@@ -74,11 +77,21 @@ def test_exchange_country_capitalised_and_escapes_decoded(spark):
         ("Francia", "Exportación", dt.date(2024, 1, 1), -5.5)]
 
 
-def test_conform_flags_bad_labels(spark):
-    parsed = ingest.parse_responses(_raw(spark))
-    points = ingest.flat_points(parsed)
-    got = {(r.dataset, r.reason): r.points for r in ingest.conform_summary(points).collect()}
-    assert got == {("prices", None): 3, ("exchanges", None): 1}
+def test_conform_counts_each_broken_rule(spark):
+    """One point breaks each rule: a label too long, no such day, hour or offset."""
+    good = "2024-10-27T00:00:00.000+02:00"
+    bodies = [_doc('"%s"' % ("x" * (MAX_LABEL_LENGTH + 1)), [_pt(good)]),
+              _doc('"PVPC"', [_pt(good), _pt("2024-02-30T00:00:00.000+01:00"),
+                              _pt("2024-10-27T24:00:00.000+02:00")])]
+    rows = [(i, "prices", 7, D, D, T0, 200, body) for i, body in enumerate(bodies)]
+    points = ingest.flat_points(ingest.parse_responses(spark.createDataFrame(rows, API_RESPONSES_SCHEMA)))
+    # The document check lets no other offset through, so one is broken here.
+    broken = points.where("day = '2024-10-27' AND local_time = '00:00:00' AND label = 'PVPC'").withColumn(
+        "utc_offset", F.lit("+2:00"))
+    got = {(r.dataset, r.reason): r.points
+           for r in ingest.conform_summary(points.unionByName(broken)).collect()}
+    assert got == {("prices", None): 1, ("prices", "label"): 1, ("prices", "day"): 1,
+                   ("prices", "time"): 1, ("prices", "offset"): 1}
 
 
 def test_only_one_strict_json_value_is_valid(spark):
@@ -86,6 +99,9 @@ def test_only_one_strict_json_value_is_valid(spark):
         '{"included":[]} trailing': "json", "{'included':[]}": "json", '{"included":NaN}': "json",
         "[] []": "json", "{},{}": "json", "[]": None, "123": None, ' {"included": []} ': None,
         _doc('"PVPC"', [_pt("2024-10-27T00:00:00.000+02:00", '"12.5"')]): None,
+        '{"a":1,"a":2,"included":[]}': None, "{}] junk": "json", '{"included":5}': "shape",
+        '{"included":[{"attributes":{"title":"PVPC","values":5}}]}': "shape",
+        '{"included":[{"attributes":{"title":"PVPC"}}]}': None,
     }
     rows = [(i, "prices", 7, D, D, T0, 200, body) for i, body in enumerate(bodies)]
     parsed = ingest.parse_responses(spark.createDataFrame(rows, API_RESPONSES_SCHEMA))
@@ -94,7 +110,30 @@ def test_only_one_strict_json_value_is_valid(spark):
     assert [r.price for r in ingest.flatten(parsed, "prices").collect()] == [12.5]
 
 
+def test_a_very_large_body_is_valid(spark):
+    """20 MB of white space before the end of a document."""
+    raw = spark.range(1).select(
+        F.col("id").alias("response_id"), F.lit("prices").alias("dataset"), F.lit(7).cast("long").alias("geo_id"),
+        F.lit(D).alias("window_start"), F.lit(D).alias("window_end"), F.lit(T0).alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.concat(F.lit('{"included":['), F.repeat(F.lit(" "), F.col("id").cast("int") + 20_000_000), F.lit("]}")).alias("body"))
+    assert ingest.parse_responses(raw).select("reason", "points").first() == (None, 0)
+
+
+def test_copies_in_files_are_dropped_without_shuffling_bodies(spark):
+    path = new_work_dir(spark, "test-copies")
+    _raw(spark).repartition(3).write.parquet(path)
+    parsed = ingest.parse_responses(spark.read.schema(API_RESPONSES_SCHEMA).parquet(path))
+    ids = sorted(r.response_id for r in parsed.select("response_id").collect())
+    assert ids == sorted({r[0] for r in ROWS})
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("body" in line for line in exchanges)
+    assert "body" not in plan.split("Exchange hashpartitioning", 1)[1]
+
+
 def test_flattening_parses_each_body_once(spark):
+    """Other parses in the plan serve only bodies that the first one leaves in doubt."""
     parsed = ingest.parse_responses(spark.createDataFrame([], API_RESPONSES_SCHEMA))
     plan = ingest.flatten(parsed, "prices")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count('{"mark":%d}') == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import load as L
 from gridlens.plans import audit as audit_jobs
-from gridlens.plans.loads import backfill, load_incremental, update_audited
+from gridlens.plans.loads import RejectedDocuments, backfill, load_incremental, update_audited
 from gridlens.plans.recovery import recovery_drill
 from gridlens.schemas import API_RESPONSES_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
@@ -158,12 +158,41 @@ def test_updates_move_rows_to_and_from_a_null_day_and_replays_do_nothing(spark):
     first = [(1, 7, None, "Demanda", 1.0), (2, 7, day, "Demanda", 2.0)]
     assert update("a", *first) == [(1, "day", "2025-01-02", None), (2, "day", None, "2025-01-02")]
     assert {r.id: r.day for r in store.read("demand").collect()} == {1: None, 2: day, 3: day}
-    # Another batch of the same day applies; the first one again does not.
+    # The first batch again, after another one, changes nothing.
     assert update("b", (3, 7, day, "Demanda", 4.0)) == [(3, "value_mwh", "3.0", "4.0")]
     assert update("c", *reversed(first)) == []
     assert {r.id: r.value_mwh for r in store.read("demand").collect()} == {1: 1.0, 2: 2.0, 3: 4.0}
 
 
+def test_setting_a_value_back_applies_and_is_logged(spark):
+    work = new_work_dir(spark, "test-set-back")
+    store = Store(spark, f"{work}/store")
+    day = dt.date(2025, 1, 2)
+    rows = spark.createDataFrame([(1, 7, day, "Demanda", 4.0, day, "06:00:00")], FACT_TABLES["demand"].schema)
+    store.commit({"demand": store.write_months("demand", rows)}, {"demand": 1})
+    for step, value in enumerate([5.0, 6.0, 5.0]):
+        image = spark.createDataFrame([(1, 7, day, "Demanda", value)], FACT_TABLES["demand"].update_schema)
+        assert update_audited(store, {"demand": image}, f"{work}/{step}").count() == 1
+    assert [r.value_mwh for r in store.read("demand").collect()] == [5.0]
+    log = store.read("audit_log").sort("audit_id").collect()
+    assert [(r.old_value, r.new_value) for r in log] == [("4.0", "5.0"), ("5.0", "6.0"), ("6.0", "5.0")]
+
+
+def test_a_strict_load_stops_before_it_publishes(spark):
+    work = new_work_dir(spark, "test-strict")
+    store = Store(spark, f"{work}/store")
+    good = _document(1, 7, "2020-01-05", 1.5)
+    bad = (*_document(2, 7, "2020-01-06", 2.5)[:-1], '{"included":[')
+    raw = spark.createDataFrame([good, bad], API_RESPONSES_SCHEMA)
+    for load in (load_incremental, backfill):
+        with pytest.raises(RejectedDocuments, match=r"1 documents .* 2 \(json\)") as stop:
+            load(store, raw, f"{work}/{load.__name__}", on_error="fail")
+        assert spark.read.parquet(stop.value.quarantine).first().response_id == 2
+    assert store.versions() == []
+    load_incremental(store, raw.where("response_id = 1"), f"{work}/good", on_error="fail")
+    assert store.read("demand").count() == 1
+
+
 def test_stream_reads_a_file_or_a_growing_folder(spark):
     work = new_work_dir(spark, "test-stream-folder")
     early, late = _document(1, 7, "2025-01-05", 1.5), _document(2, 7, "2025-01-05", 2.5,
