@@ -10,16 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import (annual, audit, daily, daily_run, exchanges, generation, ingest, loads,
-                            maintenance, prices, quality, recovery, refresh)
+from gridlens.plans import (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, loads,
+                            maintenance, prices, quality, recovery, refresh, strict_load)
 from gridlens.streaming import stream_load
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    modules = (annual, audit, daily, daily_run, exchanges, generation, ingest, loads,
-               maintenance, prices, quality, recovery, refresh, stream_load)
+    modules = (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, loads,
+               maintenance, prices, quality, recovery, refresh, stream_load, strict_load)
     out: dict[str, Job] = {}
     for m in modules:
         for attr in dir(m):

@@ -81,7 +81,8 @@ def response_id(dataset: str, geo_id: int, first: dt.date, last: dt.date,
     return int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "big") >> 1
 
 
-def _http_get(url: str, timeout: float, attempts: int, backoff: float) -> tuple[int | None, str | None]:
+def http_get(url: str, timeout: float, attempts: int, backoff: float) -> tuple[int | None, str | None]:
+    """Status and body of one GET, both null if the server never answers."""
     for attempt in range(attempts):
         last = attempt == attempts - 1
         try:
@@ -121,7 +122,7 @@ def fetch_windows(spark: SparkSession, plan: DataFrame, base_url: str = DEFAULT_
             for w in batch.itertuples(index=False):
                 url = request_url(base_url, *w, (geo_limits or {}).get(w.geo_id))
                 now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-                status, body = _http_get(url, timeout, attempts, backoff)
+                status, body = http_get(url, timeout, attempts, backoff)
                 yield pd.DataFrame([(response_id(*w, now), *w, now, status, body)],
                                    columns=API_RESPONSES_SCHEMA.names)
 
