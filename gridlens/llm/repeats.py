@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.common import read, staged
@@ -259,12 +259,18 @@ def repeated_ranges(docs: DataFrame, length: int, text_col: str = "text") -> Dat
     strings = pieces.join(large, "anchor").select("anchor", "name", "copies", "piece").mapInPandas(
         _digests(length), "anchor long, name string, copies long, low long, digest binary")
     again = strings.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
-    counted = strings.join(again, "digest").select("anchor", "name", "low",
-                                                   (F.col("low") + 1).alias("high"))
-    return (places.drop("piece").join(compared.unionByName(counted), ["anchor", "name"])
-            .groupBy("text_name").agg(F.collect_list(F.struct(
-                (F.col("start") + F.col("low")).alias("start"),
-                (F.col("start") + F.col("high") + length - 1).alias("end"))).alias("ranges")))
+    # Neighbouring strings that all occur again make one range.
+    nth = F.row_number().over(Window.partitionBy("anchor", "name").orderBy("low"))
+    counted = (strings.join(again, "digest").select("anchor", "name", "low", (F.col("low") - nth).alias("run"))
+               .groupBy("anchor", "name", "run").agg(F.min("low").alias("low"), (F.max("low") + 1).alias("high"))
+               .drop("run"))
+    # One row for each distinct piece, so that places shared by many texts meet one row.
+    ranges = compared.unionByName(counted).groupBy("anchor", "name").agg(
+        F.collect_list(F.struct("low", "high")).alias("again"))
+    moved = F.transform("again", lambda r: F.struct(
+        (F.col("start") + r["low"]).alias("start"), (F.col("start") + r["high"] + length - 1).alias("end")))
+    return (places.drop("piece").join(ranges, ["anchor", "name"]).groupBy("text_name")
+            .agg(F.flatten(F.collect_list(moved)).alias("ranges")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, *, text_col: str = "text") -> DataFrame:
