@@ -1,22 +1,22 @@
-"""Filter URLs by rules and by where a host's links lead.
+"""Filter URLs by rules and by the links between hosts.
 
 Rules decide for their hosts and paths. Where none applies, the host's standing
-does. Think of a reader who opens a page of the host: if a rule decides on it,
-the reader stops there, and otherwise mostly follows a link to another host.
-Distrust is the chance to stop at a blocked page, trust that to stop at an
-allowed one. Both are shares of the host's own pages and links, so neither the
-number of hosts nor how many link to the same bad one changes them. A host is
-blocked if its distrust is a set multiple of its trust and not small.
+does. Trust spreads along links: it is the part of a host's PageRank that comes
+from allowed pages, personalised PageRank over plain PageRank, so that neither a
+host's size nor how many hosts link to it changes it. Distrust spreads against
+the links: it is the chance that a reader who starts at the host and stops where
+a rule decides stops at a blocked page. A host is blocked if its distrust is a
+set multiple of its trust and not small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import staged
+from gridlens.llm.common import read, staged
 
 #: (host, path, verdict): fits the host and its subdomains, for paths that start so.
 Rule = tuple[str, str, str]
@@ -28,6 +28,15 @@ RATIO = 2.0
 #: decide. A host half of whose links lead straight to blocked pages has a little more.
 LEAST = 0.4
 
+#: Sites of two domains by language: whole domains, with exceptions for parts of them.
+RULES: list[Rule] = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -51,42 +60,57 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Links (src, dst, weight) between hosts, from absolute addresses in href."""
+    """Links (src, dst, weight) between hosts, from the addresses in href. Those
+    without a host lead to the page's own host and so link no two hosts."""
     href = F.explode(F.regexp_extract_all(
-        F.col(html_col), F.lit(r"""(?i)href\s*=\s*["']?(https?://[^"'\s>]+)"""), F.lit(1)))
+        F.col(html_col), F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?(//[^"'\s>]+)"""), F.lit(1)))
     return (pages.select(host_of(F.col(url_col)).alias("src"), href.alias("href"))
-            .groupBy("src", host_of(F.col("href")).alias("dst")).agg(F.count("*").alias("weight"))
+            .groupBy("src", host_of(F.concat(F.lit("http:"), "href")).alias("dst")).agg(F.count("*").alias("weight"))
             .where("src != dst AND src != '' AND dst != ''"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
-                 damping: float = DAMPING) -> DataFrame:
-    """Rows (node, trust, distrust) from links (src, dst, weight) and seeds
-    (node, pages, allowed, blocked: numbers of pages)."""
-    own = staged(seeds.select(
-        "node", (F.col("allowed") / F.col("pages")).alias("trust"),
-        (F.col("blocked") / F.col("pages")).alias("distrust")), "trust-seeds")
-    undecided = own.select(F.col("node").alias("src"),
-                           (1 - F.col("trust") - F.col("distrust")).alias("undecided"))
-    total = links.groupBy("src").agg(F.sum("weight").alias("total")).join(undecided, "src", "left")
-    part = F.col("weight") / F.col("total") * F.coalesce("undecided", F.lit(1.0)) * damping
-    flow = staged(links.join(total, "src").select("src", "dst", part.alias("part")), "trust-flow")
-    ranks = own
+def _walk(steps: DataFrame, start: DataFrame, rounds: int) -> DataFrame:
+    """Each node's start values plus what reaches it over steps (origin, target, part)."""
+    values = [c for c in start.columns if c != "node"]
+    ranks = start
     for _ in range(rounds):
-        met = flow.join(ranks, flow["dst"] == ranks["node"]).select(
-            F.col("src").alias("node"), (F.col("part") * F.col("trust")).alias("trust"),
-            (F.col("part") * F.col("distrust")).alias("distrust"))
-        ranks = staged(met.unionByName(own).groupBy("node").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "trust-ranks")
+        met = steps.join(ranks, steps["origin"] == ranks["node"]).select(
+            F.col("target").alias("node"), *[(F.col("part") * F.col(v)).alias(v) for v in values])
+        ranks = staged(met.unionByName(start).groupBy("node").agg(*[F.sum(v).alias(v) for v in values]),
+                       "trust-ranks")
     return ranks
 
 
+def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
+                 damping: float = DAMPING) -> DataFrame:
+    """Rows (node, trust, distrust), both from 0 to 1, from links (src, dst, weight)
+    and seeds (node, pages, allowed, blocked: numbers of pages)."""
+    seeds = staged(seeds.select("node", *[F.col(c).cast("double").alias(c) for c in ("pages", "allowed", "blocked")]),
+                   "trust-seeds")
+    decided = seeds.select(F.col("node").alias("src"),
+                           ((F.col("allowed") + F.col("blocked")) / F.col("pages")).alias("decided"))
+    total = links.groupBy("src").agg(F.sum("weight").alias("total")).join(decided, "src", "left")
+    flow = staged(links.join(total, "src").select(
+        "src", "dst", (F.col("weight") / F.col("total") * damping).alias("part"),
+        (1 - F.coalesce("decided", F.lit(0.0))).alias("undecided")), "trust-flow")
+    if flow.isEmpty():
+        rounds = 0
+    ahead = flow.select(F.col("src").alias("origin"), F.col("dst").alias("target"), "part")
+    back = flow.select(F.col("dst").alias("origin"), F.col("src").alias("target"),
+                       (F.col("part") * F.col("undecided")).alias("part"))
+    trust = _walk(ahead, seeds.select("node", "pages", "allowed"), rounds)
+    distrust = _walk(back, seeds.select("node", (F.col("blocked") / F.col("pages")).alias("distrust")), rounds)
+    share = F.coalesce(F.try_divide("allowed", "pages"), F.lit(0.0))
+    return trust.join(distrust, "node", "full").select(
+        "node", share.alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
+
+
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], ratio: float = RATIO, *,
                url_col: str = "url") -> DataFrame:
     """pages with host, path, rule and verdict, which replace columns of these names.
 
     Null urls and those without :// have an empty host and path. A host whose
-    pages and links lead to no decided page is allowed.
+    pages and links lead to no decided page is allowed. No pages give no rows.
     """
     parts = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
     parts = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -101,3 +125,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], ratio:
             .withColumn("verdict", F.coalesce("_rule.verdict", F.when(F.col("_bad"), "block"),
                                               F.lit("allow")))
             .drop("_rule", "_node", "_bad"))
+
+
+def run_url_trust(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, rule and verdict of every page, by RULES and the pages' own links."""
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    judged = judge_urls(pages.select("page_id", "url"), host_links(pages), RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -225,3 +225,32 @@ def test_shards_are_even_and_slots_gapless(spark, odd, none):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
     assert sharding.assign_shards(odd, size, [size], target_bytes=100).count() == 6
     assert sharding.assign_shards(none, size, [size], shards=3).count() == 0
+
+
+def test_trust_and_distrust_match_plain_python(spark):
+    rng = random.Random(7)
+    hosts = [f"h{i}" for i in range(12)]
+    links = {(a, b): rng.randrange(1, 5) for a in hosts for b in hosts if a != b and rng.random() < 0.2}
+    seeds = {h: (10, rng.choice([0, 0, 4]), rng.choice([0, 0, 5])) for h in hosts[:-2]}
+    total = {a: sum(w for (x, _), w in links.items() if x == a) for a in hosts}
+    trust = {h: [seeds.get(h, (0, 0, 0))[k] for k in (0, 1)] for h in hosts}
+    distrust = {h: seeds[h][2] / 10 if h in seeds else 0 for h in hosts}
+    first, start = {h: list(v) for h, v in trust.items()}, dict(distrust)
+    for _ in range(url_trust.ROUNDS):
+        trust = {h: [first[h][k] + sum(0.85 * w / total[a] * trust[a][k] for (a, b), w in links.items() if b == h)
+                     for k in (0, 1)] for h in hosts}
+        distrust = {h: start[h] + sum(0.85 * w / total[h] * distrust[b] * (1 - sum(seeds.get(h, (0, 0, 0))[1:]) / 10)
+                                      for (a, b), w in links.items() if a == h) for h in hosts}
+    got = url_trust.spread_trust(
+        spark.createDataFrame([(*k, w) for k, w in links.items()], "src string, dst string, weight long"),
+        spark.createDataFrame([(h, *v) for h, v in seeds.items()], "node string, pages long, allowed long, blocked long"))
+    for r in got.collect():
+        pages, allowed = trust[r.node]
+        assert math.isclose(r.trust, allowed / pages if pages else 0, abs_tol=1e-9)
+        assert math.isclose(r.distrust, distrust[r.node], abs_tol=1e-9)
+
+
+def test_links_between_hosts_come_from_addresses_with_a_host(spark):
+    html = '<a href="http://B.example/x">1</a> <a HREF=//c.example>2</a> <a href="/word">3</a> <a href="https://a/">4</a>'
+    pages = spark.createDataFrame([("http://a/p", html), (None, html), ("http://a/q", None)], "url string, html string")
+    assert sorted(map(tuple, url_trust.host_links(pages).collect())) == [("a", "b.example", 1), ("a", "c.example", 1)]
