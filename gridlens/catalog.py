@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans import (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, loads,
-                            maintenance, prices, quality, recovery, refresh, strict_load)
+                            maintenance, price_history, prices, quality, recovery, refresh, strict_load, trends)
 from gridlens.streaming import stream_load
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -19,7 +19,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     modules = (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, loads,
-               maintenance, prices, quality, recovery, refresh, stream_load, strict_load)
+               maintenance, price_history, prices, quality, recovery, refresh, stream_load, strict_load, trends)
     out: dict[str, Job] = {}
     for m in modules:
         for attr in dir(m):

@@ -72,11 +72,16 @@ def daily_panel(facts: dict[str, DataFrame]) -> DataFrame:
         share.alias("pct_renewable_30d"))
 
 
+def daily_spot(prices: DataFrame) -> DataFrame:
+    """The mean spot price of each area and day, as (geo_id, day, spot)."""
+    return (valid_prices(prices).where(_is_series(SERIES_SPOT)).groupBy("geo_id", "day")
+            .agg((exact_sum("price").cast("double") / F.count("price")).alias("spot")))
+
+
 def capture_prices(generation: DataFrame, prices: DataFrame) -> DataFrame:
     """Per area, year and source: the spot price its output earned on average,
     beside the plain mean of the year's daily prices."""
-    spot = (valid_prices(prices).where(_is_series(SERIES_SPOT)).groupBy("geo_id", "day")
-            .agg((exact_sum("price").cast("double") / F.count("price")).alias("spot")))
+    spot = daily_spot(prices)
     market = spot.groupBy("geo_id", year_of("day").alias("year")).agg(
         (exact_sum("spot").cast("double") / F.count("spot")).alias("market_price"))
     sold = (counted_generation(generation).where("value_mwh IS NOT NULL")
