@@ -4,8 +4,8 @@ Phrases are counted in suffix trees over words, cut at the longest phrase
 length. The trees are partitioned vertically: suffixes are dealt by their first
 word to groups that fit one task's memory, and a prefix too frequent for that is
 dealt by one word more, up to whole phrases. Each group sorts its suffixes and
-reads the count of every node from its leaves. Words that are too rare to stand
-in any phrase are left out before; a filter of fixed size finds them.
+reads the count of every node from its leaves. Words and pairs of words that are
+too rare to stand in any phrase end a suffix; filters of fixed size find them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from gridlens.llm.words import MARK, byte_table, chunks, encode
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Suffixes that one group should hold.
 GROUP = 1 << 20
-#: Bits of the filter of frequent words.
+#: Bits of a filter of frequent words or pairs, a power of 2.
 FILTER_BITS = 1 << 25
 
 
@@ -49,35 +49,58 @@ def _count_words(batches):
             [pa.array([lang] * len(counts), pa.string()), words.slice(1), pa.array(counts)], ["lang", "word", "n"])
 
 
-def _frequent_filter(words: DataFrame) -> np.ndarray:
-    """The hashes that frequent words have, as FILTER_BITS bits in cells of 64."""
-    def places(batches):
-        for batch in batches:
-            bit = _hash(batch.column("word")) % np.uint64(FILTER_BITS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((bit // 64).astype(np.int64)),
-                 pa.array((np.uint64(1) << (bit % 64)).view(np.int64))], ["cell", "bits"])
-    cells = (words.select("word").mapInArrow(places, "cell long, bits long")
-             .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toPandas())
+def _word_hashes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_hash(batch.column("word")).view(np.int64))], ["hash"])
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """Hashes, in the only column, as FILTER_BITS bits in cells of 64."""
+    bit = F.col(hashes.columns[0]).bitwiseAND(FILTER_BITS - 1)
+    cells = hashes.select(F.shiftright(bit, 6).alias("cell"), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int")).alias("bits"))
+    cells = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toPandas()
     found = np.zeros(FILTER_BITS // 64, np.int64)
     found[cells["cell"]] = cells["bits"]
     return found.view(np.uint64)
 
 
-def _suffixes(texts: pa.Array, table: bytes, frequent: np.ndarray, longest: int) -> tuple[np.ndarray, pa.Array]:
-    """Every place's next words as a row, 0 after the last one, and the words."""
+def _holds(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in a filter; those that are, always."""
+    bit = hashes % np.uint64(FILTER_BITS)
+    return (found[bit // 64] >> (bit % 64) & np.uint64(1)).astype(bool)
+
+
+def _suffixes(texts: pa.Array, table: bytes, lang: str, filters: list[np.ndarray],
+              longest: int) -> tuple[np.ndarray, pa.Array]:
+    """Every place's next words as a row, 0 after the last one, and the words. Rows end
+    before a rare word and, with a second filter, a rare pair; those of one word are left out."""
     places, words = encode(texts, table)
-    bit = _hash(words) % np.uint64(FILTER_BITS)
-    known = (frequent[bit // 64] >> (bit % 64) & np.uint64(1)).astype(bool)
+    known = _holds(filters[0], _hash(words))
     known[0] = False
-    places = np.concatenate([np.where(known[places], places, 0), np.zeros(longest, places.dtype)])
-    rows = np.lib.stride_tricks.sliding_window_view(places, longest)
-    rows = rows[(rows[:, 0] > 0) & (rows[:, 1] > 0)].copy()
-    for k in range(2, longest):
-        rows[rows[:, k - 1] == 0, k] = 0
+    places = np.append(np.where(known[places], places, 0), np.zeros(longest, places.dtype))
+    linked = np.append((places[:-1] > 0) & (places[1:] > 0), False)
+    at = np.flatnonzero(linked)
+    for pairs in filters[1:]:
+        at = at[_holds(pairs, _prefix_hashes(np.stack([places[at], places[at + 1]], 1), words, lang)[:, 1])]
+        linked[:] = False
+        linked[at] = True
+    reach = at[:, None] + np.arange(longest)
+    rows = places[reach]
+    rows[:, 1:] *= np.logical_and.accumulate(linked[reach[:, :-1]], axis=1)
     return rows, words
 
 
+def _count_pairs(frequent: np.ndarray):
+    def counted(batches):
+        table = byte_table(BREAKS)
+        for lang, texts in _by_language(batches):
+            rows, words = _suffixes(texts, table, lang, [frequent], 2)
+            pair, n = np.unique(_prefix_hashes(rows, words, lang)[:, 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
+    return counted
+
+
 def _prefix_hashes(rows: np.ndarray, words: pa.Array, lang: str) -> np.ndarray:
     """A number for each prefix of each row, and one for its language before them."""
     hashes = np.append(_hash(words), _hash(pa.array([lang or ""])))
@@ -90,12 +113,12 @@ def _prefix_hashes(rows: np.ndarray, words: pa.Array, lang: str) -> np.ndarray:
     return out[:, 1:]
 
 
-def _large_prefixes(frequent: np.ndarray, longest: int, share: float):
+def _large_prefixes(filters: list[np.ndarray], longest: int, share: float):
     """Prefixes that make up at least a share of some chunk's suffixes, with their numbers."""
     def found(batches):
         table = byte_table(BREAKS)
         for lang, texts in _by_language(batches):
-            rows, words = _suffixes(texts, table, frequent, longest)
+            rows, words = _suffixes(texts, table, lang, filters, longest)
             least, hashes = max(2, share * len(rows)), _prefix_hashes(rows, words, lang)
             for k in range(longest - 1):
                 prefix, place, n = np.unique(hashes[:, k], return_inverse=True, return_counts=True)
@@ -116,12 +139,12 @@ def _kind(names: list[bytes]) -> type:
     return np.uint16 if len(names) < 1 << 16 else np.uint32
 
 
-def _deal(frequent: np.ndarray, longest: int, large: np.ndarray, groups: int):
+def _deal(filters: list[np.ndarray], longest: int, large: np.ndarray, groups: int):
     """Suffixes of each chunk, packed by language and group."""
     def dealt(batches):
         table = byte_table(BREAKS)
         for lang, texts in _by_language(batches):
-            rows, words = _suffixes(texts, table, frequent, longest)
+            rows, words = _suffixes(texts, table, lang, filters, longest)
             hashes = _prefix_hashes(rows, words, lang)
             depth = np.zeros(len(rows), np.int64)
             for k in range(longest - 1):
@@ -190,13 +213,16 @@ def count_phrases(texts: DataFrame, least: int, longest: int, group: int = GROUP
     sizes = staged(words.groupBy("lang").agg(F.sum("n").alias("n")), "phrase-sizes")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = words.where(F.col("n") >= least)
-    frequent = _frequent_filter(common)
+    frequent = _filter_of(common.select("word").mapInArrow(_word_hashes, "hash long"))
+    pairs = (texts.mapInArrow(_count_pairs(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least).select("pair"))
+    filters = [frequent, _filter_of(pairs)]
     groups = max(1, -(-total // group))
-    large = (texts.mapInArrow(_large_prefixes(frequent, longest, 0.25 / groups), "prefix long, n long")
+    large = (texts.mapInArrow(_large_prefixes(filters, longest, 0.25 / groups), "prefix long, n long")
              .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > group // 2).select("prefix"))
     # At most two prefixes of each length for every group's worth of words.
     large = large.toPandas()["prefix"].to_numpy(np.int64).view(np.uint64)
-    packed = texts.mapInArrow(_deal(frequent, longest, large, groups),
+    packed = texts.mapInArrow(_deal(filters, longest, large, groups),
                               "lang string, part long, names binary, depth binary, rows binary")
     phrases = (packed.groupBy("lang", "part").applyInPandas(_read_tree(longest, least), "lang string, phrase string, f long")
                .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))

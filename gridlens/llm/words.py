@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 MARK = b"\xff"
 #: Text handled at once, in bytes; its words take about ten times as much.
 CHUNK = 4 << 20
+#: Texts handled at once, so that 16 bits number them.
+MOST = 1 << 16
 
 
 def byte_table(breaks: bytes = b"") -> bytes:
@@ -20,7 +22,7 @@ def byte_table(breaks: bytes = b"") -> bytes:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], text: str, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
-    """Slices of batches with about size bytes of text each, one text at least."""
+    """Slices of batches with about size bytes of text each: one text at least, MOST at most."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(
             zero_copy_only=False))
@@ -28,6 +30,7 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str, size: int = CHUNK) -> I
         while start < len(batch):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            stop = min(stop, start + MOST)
             yield batch.slice(start, stop - start)
             start = stop
 
