@@ -65,13 +65,19 @@ META = ["response_id", "dataset", "geo_id", "window_start", "window_end", "fetch
 MAX_COPIED = 1 << 20
 
 
+def _has_places(raw: DataFrame) -> bool:
+    """Whether rows are read straight from files that number them, as Parquet does."""
+    hidden = raw._jdf.queryExecution().analyzed().metadataOutput()
+    return any("row_index" in hidden.apply(i).dataType().catalogString() for i in range(hidden.size()))
+
+
 def dedupe_responses(raw: DataFrame) -> DataFrame:
     """One row per response_id; landings with the same id are exact copies.
 
     Copies in files are found by id and place alone, so no body is shuffled
     unless more than MAX_COPIED documents landed twice.
     """
-    if not len(raw._jdf.inputFiles()):
+    if not _has_places(raw):
         return raw.dropDuplicates(["response_id"])
     place = F.struct(F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index"))
     copied = (raw.groupBy(F.col("response_id").alias("_copied"))
