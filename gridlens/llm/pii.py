@@ -26,7 +26,10 @@ CONTEXT = 48
 #: Spans are reported from this score up.
 MIN_SCORE = 0.5
 
-FINDING = "struct<kind:string,start:int,end:int,score:double>"
+#: Hits of a text that are judged in one go.
+BLOCK = 256
+
+JUDGED = "struct<start:int,end:int,score:double,good:boolean>"
 
 
 def _digits(hit: Column) -> Column:
@@ -118,46 +121,59 @@ KINDS = (
 )
 
 
-def _near(gaps: Column, hits: Column, i: Column, words: str) -> Column:
-    """Whether a context word stands near hit i, be it beyond or in other hits.
-
-    No hit is empty, so as many gaps and hits as characters reach far enough.
-    """
-    def part(*texts: Column) -> Column:
-        return F.concat(*[F.coalesce(t, F.lit("")) for t in texts])
+def _hits(text: Column, kind: Kind) -> Column:
+    return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
 
-    before = F.transform(F.sequence(F.greatest(i - CONTEXT, F.lit(0)), i), lambda j: F.right(
-        part(F.get(hits, j - 1), F.get(gaps, j)), F.lit(CONTEXT)))
-    after = F.transform(F.sequence(i + 1, F.least(i + CONTEXT, F.size(hits))), lambda j: F.left(
-        part(F.get(gaps, j), F.get(hits, j)), F.lit(CONTEXT)))
-    near = F.concat_ws(" ", F.right(F.array_join(before, ""), F.lit(CONTEXT)),
-                       F.left(F.array_join(after, ""), F.lit(CONTEXT)))
-    return F.lower(near).rlike(words)
 
+def _around(text: Column, kind: Kind, hits: Column) -> Column:
+    """The texts around the hits, one more than hits, and what follows each hit."""
+    follows = rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT}}}))"
+    return F.when(F.size(hits) > 0, F.struct(
+        F.split(text, kind.pattern, -1).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(follows), F.lit(1)).alias("after")))
 
-def _accepted(kind: Kind, gaps: Column, hits: Column, i: Column) -> tuple[Column, Column]:
-    """Whether hit i (from 0) counts, and its score. gaps are the texts around the hits."""
-    score = F.lit(kind.score) + F.when(_near(gaps, hits, i, kind.words), 0.3).otherwise(0.0)
-    valid = kind.valid(F.get(hits, i)) if kind.valid else F.lit(True)
-    return (valid if kind.score >= MIN_SCORE else valid & (score >= MIN_SCORE)), score
 
+def _judged(kind: Kind, hits: Column, around: Column) -> Column:
+    """Start, end and score of each hit, and whether it counts.
 
-def _findings(kind: Kind, gaps: Column, hits: Column) -> Column:
-    """The kind's spans in order: lengths of gaps and hits add up to positions."""
+    Lengths of gaps and hits add up to positions, and the last characters
+    before a hit are carried along. Hits are taken in blocks, as appending
+    copies what is there.
+    """
     def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(hits, i))
-        good, score = _accepted(kind, gaps, hits, i)
-        found = F.array(F.struct(F.lit(kind.name).alias("kind"), start.alias("start"),
-                                 end.alias("end"), score.alias("score")))
-        return F.struct(end.alias("at"),
-                        F.when(good, F.concat(state["found"], found)).otherwise(state["found"])
-                        .alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{FINDING}>").alias("found"))
-    none = F.array().cast(f"array<{FINDING}>")
+        hit, gap = F.get(hits, i), F.get(around["gaps"], i)
+        start = state["at"] + F.length(gap)
+        before = F.right(F.concat(state["before"], gap), F.lit(CONTEXT))
+        near = F.lower(F.concat_ws(" ", before, F.get(around["after"], i)))
+        valid = kind.valid(hit) if kind.valid else F.lit(True)
+        score = F.lit(kind.score) + F.when(valid & near.rlike(kind.words), 0.3).otherwise(0.0)
+        found = F.struct(start.alias("start"), (start + F.length(hit)).alias("end"),
+                         score.alias("score"), (valid & (score >= MIN_SCORE)).alias("good"))
+        return F.struct((start + F.length(hit)).alias("at"),
+                        F.right(F.concat(before, hit), F.lit(CONTEXT)).alias("before"),
+                        F.concat(state["found"], F.array(found)).alias("found"))
+
+    def block(state: Column, first: Column) -> Column:
+        last = F.least(first + BLOCK, F.size(hits)) - 1
+        begin = F.struct(state["at"].alias("at"), state["before"].alias("before"),
+                         F.array().cast(f"array<{JUDGED}>").alias("found"))
+        return F.aggregate(F.sequence(first, last), begin, step, lambda s: F.struct(
+            s["at"].alias("at"), s["before"].alias("before"),
+            F.concat(state["blocks"], F.array(s["found"])).alias("blocks")))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"),
+                     F.array().cast(f"array<array<{JUDGED}>>").alias("blocks"))
     return F.when(F.size(hits) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda s: s["found"])).otherwise(none)
+        F.sequence(F.lit(0), F.size(hits) - 1, F.lit(BLOCK)), begin, block,
+        lambda s: F.flatten(s["blocks"]))).otherwise(F.array().cast(f"array<{JUDGED}>"))
+
+
+def _work_columns(docs: DataFrame) -> str:
+    """A beginning that no column of docs has."""
+    start = "_pii"
+    while any(c.lower().startswith(start) for c in docs.columns):
+        start += "_"
+    return start
 
 
 def find_pii(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -165,27 +181,23 @@ def find_pii(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] =
 
     Positions count code points from 0, end exclusive. Spans of one kind never
     overlap; those of different kinds may. Null and empty texts have no
-    findings. A column of docs named findings is replaced.
+    findings, an empty table gives an empty one, and the time grows with the
+    length of a text and its number of hits. A column of docs named findings is
+    replaced.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    out = docs
-    for k in kinds:
-        out = out.withColumn(f"_pii_hits_{k.name}",
-                             F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)))
-    for k in kinds:
-        hits = F.col(f"_pii_hits_{k.name}")
-        out = out.withColumn(f"_pii_gaps_{k.name}",
-                             F.when(F.size(hits) > 0, F.split(text, k.pattern, -1)))
-    found = F.concat(*[_findings(k, F.col(f"_pii_gaps_{k.name}"), F.col(f"_pii_hits_{k.name}"))
-                       for k in kinds])
-    return out.withColumn("findings", found).drop(
-        *[f"_pii_{part}_{k.name}" for k in kinds for part in ("hits", "gaps")])
+    text, name = F.coalesce(F.col(text_col), F.lit("")), _work_columns(docs)
+    out = docs.withColumns({f"{name}_hits_{k.name}": _hits(text, k) for k in kinds})
+    out = out.withColumns({f"{name}_around_{k.name}": _around(text, k, F.col(f"{name}_hits_{k.name}"))
+                           for k in kinds})
 
+    def findings(k: Kind) -> Column:
+        judged = _judged(k, F.col(f"{name}_hits_{k.name}"), F.col(f"{name}_around_{k.name}"))
+        return F.transform(F.filter(judged, lambda s: s["good"]), lambda s: F.struct(
+            F.lit(k.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+            s["score"].alias("score")))
 
-def _masked(kind: Kind, gaps: Column, hits: Column) -> Callable[[Column], Column]:
-    """Of an index: the gap before that hit, then the hit or its mask."""
-    return lambda i: F.concat(F.get(gaps, i), F.when(
-        _accepted(kind, gaps, hits, i)[0], f"[{kind.name.upper()}]").otherwise(F.get(hits, i)))
+    return out.withColumn("findings", F.concat(*map(findings, kinds))).drop(
+        *[f"{name}_{part}_{k.name}" for k in kinds for part in ("hits", "around")])
 
 
 def mask_pii(docs: DataFrame, text_col: str = "text",
@@ -195,17 +207,17 @@ def mask_pii(docs: DataFrame, text_col: str = "text",
     Kinds are masked one after the other, so what two kinds claim is masked
     once. Null texts stay null.
     """
-    out = docs
+    out, name = docs, _work_columns(docs)
+    hits, around, judged = (F.col(f"{name}_{part}") for part in ("hits", "around", "judged"))
     for k in kinds:
-        out = out.withColumn("_pii_hits", F.regexp_extract_all(
-            F.col(text_col), F.lit(k.pattern), F.lit(0)))
-        out = out.withColumn("_pii_gaps", F.when(
-            F.size("_pii_hits") > 0, F.split(F.col(text_col), k.pattern, -1)))
-        gaps, hits = F.col("_pii_gaps"), F.col("_pii_hits")
-        parts = F.transform(F.sequence(F.lit(0), F.size(hits) - 1), _masked(k, gaps, hits))
-        masked = F.concat(F.array_join(parts, ""), F.get(gaps, F.size(hits)))
+        out = out.withColumn(f"{name}_hits", _hits(F.col(text_col), k))
+        out = out.withColumn(f"{name}_around", _around(F.col(text_col), k, hits))
+        out = out.withColumn(f"{name}_judged", _judged(k, hits, around))
+        parts = F.transform(judged, lambda s, i: F.concat(F.get(around["gaps"], i), F.when(
+            s["good"], f"[{k.name.upper()}]").otherwise(F.get(hits, i))))
+        masked = F.concat(F.array_join(parts, ""), F.get(around["gaps"], F.size(hits)))
         out = out.withColumn(text_col, F.when(F.size(hits) > 0, masked).otherwise(F.col(text_col)))
-    return out.drop("_pii_hits", "_pii_gaps")
+    return out.drop(*[f"{name}_{part}" for part in ("hits", "around", "judged")])
 
 
 def run_pii(spark: SparkSession, root: str) -> DataFrame:

@@ -181,8 +181,8 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_distance: int = 2, *,
     stay or go together.
     """
     found = near_duplicates(docs, shingle, max_distance, id_col=id_col, text_col=text_col)
-    surplus = found.where("id != component_id").select(F.col("id").alias("_surplus")).distinct()
-    return docs.join(surplus, docs[id_col] == F.col("_surplus"), "left_anti")
+    surplus = found.where("id != component_id").select(F.col("id").alias(id_col)).distinct()
+    return docs.join(surplus, id_col, "left_anti").select(*docs.columns)
 
 
 def run_simhash(spark: SparkSession, root: str) -> DataFrame:

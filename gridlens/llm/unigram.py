@@ -7,7 +7,9 @@ piece is spelled in byte pieces, so decoding gives back every text exactly.
 
 No piece holds a marker or line break after another character, so the best
 segmentation of a text is that of its words, one after the other. Words are
-segmented once per batch, many at a time.
+segmented once per batch, many at a time. Text without white space, such as
+Chinese or encoded data, is one long word; those are searched one by one, in
+time linear in their length.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -32,6 +34,8 @@ MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Characters that are segmented at once, and distinct words kept for later batches.
 BLOCK_CHARS, CACHE_WORDS = 500_000, 300_000
+#: Words from this length on are segmented one by one, and cached for one batch only.
+LONG_WORD = 256
 #: Texts that are encoded or decoded, and handed back, at once.
 BATCH = 256
 
@@ -136,12 +140,17 @@ class Unigram:
         """The pieces of a SentencePiece model, given as its file's content.
 
         Merge vocabularies score pieces by negative rank; those ranks become log
-        probabilities by Zipf's law.
+        probabilities by Zipf's law. Models that normalise texts, or put no
+        marker first, are refused.
         """
         from sentencepiece import sentencepiece_model_pb2 as pb
 
         proto = pb.ModelProto()
         proto.ParseFromString(model)
+        rules = proto.normalizer_spec
+        if (rules.precompiled_charsmap or rules.remove_extra_whitespaces
+                or not rules.add_dummy_prefix or not rules.escape_whitespaces):
+            raise ValueError("the model changes texts before it splits them, so they would not come back")
         pieces = [(p.piece, p.score) for p in proto.pieces]
         if proto.trainer_spec.model_type == pb.TrainerSpec.BPE:
             pieces = [(p, -float(np.log(2 - s)) if s > -1e8 else s) for p, s in pieces]
@@ -181,13 +190,65 @@ class Unigram:
                       which[whole])
         came, piece = came.tolist(), piece.tolist()
         for row, word in enumerate(words):
-            out, end = [], len(word)
-            while end:
-                start, which = came[row][end], piece[row][end]
-                out += [which] if which >= 0 else [
-                    self.byte_id[b] for b in reversed(word[start:end].encode("utf-8"))]
-                end = start
-            self.cache[word] = array("i", out[::-1]).tobytes()
+            self.cache[word] = self._path(word, came[row], piece[row])
+
+    def _path(self, word: str, came: Sequence[int], piece: Sequence[int]) -> bytes:
+        """The ids on the best way to the word's end. came and piece tell, for
+        each position, where the last piece before it starts and which it is."""
+        out, end = array("i"), len(word)
+        while end:
+            start, which = came[end], piece[end]
+            if which >= 0:
+                out.append(which)
+            else:
+                out.extend(self.byte_id[b] for b in reversed(word[start:end].encode("utf-8")))
+            end = start
+        out.reverse()
+        return out.tobytes()
+
+    def _matches(self, codes: np.ndarray, first: int, last: int) -> tuple[list[int], ...]:
+        """Start, end and id of all pieces that start in [first, last), in that order."""
+        start, node = np.arange(first, last), np.zeros(last - first, np.int32)
+        found = []
+        for size in range(1, self.longest + 1):
+            inside = start + size <= len(codes)
+            start, node = start[inside], node[inside]
+            code = codes[start + size - 1]
+            to = self.trie.base[node] + code
+            go = (code > 0) & (self.trie.check[to] == node)
+            start, node = start[go], to[go]
+            if not len(start):
+                break
+            whole = self.trie.value[node] >= 0
+            found.append(np.stack([start[whole], start[whole] + size, self.trie.value[node[whole]]]))
+        if not found:
+            return [], [], []
+        every = np.concatenate(found, axis=1)
+        return tuple(every[:, np.argsort(every[0], kind="stable")].tolist())
+
+    def _segment_long(self, word: str) -> None:
+        """Viterbi search over one long word; adds its ids to the cache."""
+        codes = self.code[np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")]
+        n = len(codes)
+        best = array("d", [-np.inf]) * (n + 1)
+        came, piece = array("i", [0]) * (n + 1), array("i", [-1]) * (n + 1)
+        best[0], unknown, scores = 0.0, self.unknown, self.score.tolist()
+        for first in range(0, n, BLOCK_CHARS):
+            last = min(first + BLOCK_CHARS, n)
+            reached = first - 1  # the position whose pieces are being offered
+            for start, end, which in zip(*self._matches(codes, first, last)):
+                while reached < start:
+                    reached += 1
+                    if best[reached] + unknown > best[reached + 1]:
+                        best[reached + 1], came[reached + 1], piece[reached + 1] = (
+                            best[reached] + unknown, reached, -1)
+                score = best[start] + scores[which]
+                if score > best[end]:
+                    best[end], came[end], piece[end] = score, start, which
+            for at in range(reached + 1, last):
+                if best[at] + unknown > best[at + 1]:
+                    best[at + 1], came[at + 1], piece[at + 1] = best[at] + unknown, at, -1
+        self.cache[word] = self._path(word, came, piece)
 
     def encode_batch(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text. A marker character that the text itself holds is
@@ -202,14 +263,21 @@ class Unigram:
             self.cache.clear()
         new = sorted({w for text in split for part in text if part for w in part}
                      - self.cache.keys(), key=len)
+        long = []
+        while new and len(new[-1]) >= LONG_WORD:
+            long.append(new.pop())
+            self._segment_long(long[-1])
         while new:  # the longest first, so that words of a block are of like length
             rows = max(1, BLOCK_CHARS // len(new[-1]))
             self._segment(new[-rows:])
             del new[-rows:]
         marker = np.array([self.byte_id[b] for b in MARKER.encode()], np.int32).tobytes()
         find = self.cache.__getitem__
-        return [np.frombuffer(b"".join(marker if part is None else b"".join(map(find, part))
-                                       for part in text), np.int32) for text in split]
+        ids = [np.frombuffer(b"".join(marker if part is None else b"".join(map(find, part))
+                                      for part in text), np.int32) for text in split]
+        for word in long:
+            del self.cache[word]
+        return ids
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids, without the marker that encoding puts first."""

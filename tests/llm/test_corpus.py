@@ -4,6 +4,7 @@ numbers here are made up for the tests."""
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +56,24 @@ def test_pieces_match_the_reference_library_and_decode_exactly():
         assert own.decode(ids.tolist()) == text
 
 
+def test_long_words_get_the_pieces_of_short_ones(monkeypatch):
+    rng = random.Random(2)
+    words = ["".join(rng.choice("aabbé🎉") for _ in range(n)) for n in (1, 2, 6, 7, 8, 60, 255)]
+    whole = unigram.Unigram.parse(vocabulary()).encode_batch(words)
+    monkeypatch.setattr(unigram, "LONG_WORD", 1)
+    monkeypatch.setattr(unigram, "BLOCK_CHARS", 7)
+    alone = unigram.Unigram.parse(vocabulary()).encode_batch(words)
+    assert [a.tolist() for a in alone] == [w.tolist() for w in whole]
+
+
+def test_models_that_change_texts_are_refused():
+    proto = pb.ModelProto()
+    proto.ParseFromString(vocabulary())
+    proto.normalizer_spec.add_dummy_prefix = False
+    with pytest.raises(ValueError, match="changes texts"):
+        unigram.Unigram.parse(proto.SerializeToString())
+
+
 def test_encoding_documents_round_trips_odd_texts(odd, none):
     model = vocabulary()
     ids = odd.select("text", unigram.encode_texts(F.col("text"), model).alias("ids"))
@@ -91,6 +110,19 @@ def test_personal_data_is_confirmed_and_masked(spark, none):
     assert pii.find_pii(none).count() == 0
 
 
+def test_texts_with_very_many_addresses(spark):
+    """Addresses beyond several blocks keep their places, and columns of like names stay."""
+    text = "🎉 ".join(f"u{i}@example.org, 10.0.{i % 300}.7" for i in range(700))
+    docs = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, _pii_hits string")
+    found = pii.find_pii(docs).first()
+    want = [("email", *m.span()) for m in re.finditer(r"u[0-9]+@example\.org", text)]
+    want += [("ip", *m.span()) for m in re.finditer(r"10\.0\.([0-9]+)\.7", text) if int(m[1]) < 256]
+    assert [(f.kind, f.start, f.end) for f in found.findings] == want and found._pii_hits == "x"
+    masked = re.sub(r"u[0-9]+@example\.org", "[EMAIL]", text)
+    masked = re.sub(r"10\.0\.([0-9]+)\.7", lambda m: "[IP]" if int(m[1]) < 256 else m[0], masked)
+    assert tuple(pii.mask_pii(docs).first()) == (1, masked, "x")
+
+
 def test_account_numbers_end_before_the_next_word(spark):
     gb, de = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
     spaced = "DE89 3704 0044 0532 0130 00"
