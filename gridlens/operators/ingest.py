@@ -159,8 +159,9 @@ def _misfit(body: Column) -> Column:
     return F.from_json(body, DOCUMENT, options)["_corrupt_record"].isNotNull()
 
 
-def parse_responses(raw: DataFrame) -> DataFrame:
-    """One row per distinct document with its verdict.
+def parse_responses(raw: DataFrame, copies: bool = False) -> DataFrame:
+    """One row per distinct document with its verdict, or per landed document
+    with copies, which saves looking for them.
 
     Columns: the landing metadata, `reason` (null when accepted, else the
     first failing rule: 'status', 'blank', 'json', 'shape'), `points` (point
@@ -170,7 +171,7 @@ def parse_responses(raw: DataFrame) -> DataFrame:
     parse leaves in doubt are parsed again.
     """
     body = F.col("body")
-    docs = dedupe_responses(raw).select(
+    docs = (raw if copies else dedupe_responses(raw)).select(
         *META, "body", _with_mark(body, '{"mark":%d}', MARKED_DOCUMENTS).alias("parsed"))
     included = F.col("parsed")[0]["included"]
     whole = F.coalesce((F.size("parsed") == 2) & (F.col("parsed")[1]["mark"] == F.xxhash64(body)),

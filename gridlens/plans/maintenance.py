@@ -65,27 +65,36 @@ def deduplicate_store(store: Store, work: str) -> DataFrame:
 
 # -- a past state ----------------------------------------------------------------
 
+#: The type of every business column, by table and column.
+CELL_TYPES = {(name, c): t.typeName() for name, spec in FACT_TABLES.items() for c, t in spec.business}
+
+
+def _one_of(columns: list[tuple[str, str]]) -> Column:
+    return F.struct("table_name", "column_name").isin(
+        [F.struct(F.lit(t), F.lit(c)) for t, c in columns]) if columns else F.lit(False)
+
+
+def readable(text: Column) -> Column:
+    """Whether a logged text is null or a value of its column's type; the row
+    names the column by table_name and column_name."""
+    return text.isNull() | (
+        F.when(_one_of([k for k, t in CELL_TYPES.items() if t == "date"]),
+               text.rlike(DATE_TEXT) & text.try_cast("date").isNotNull())
+        .when(_one_of([k for k, t in CELL_TYPES.items() if t == "double"]), text.rlike(NUMBER_TEXT))
+        .otherwise(True))
+
+
 def undone_cells(audit_log: DataFrame, day: dt.date) -> DataFrame:
     """Cells changed after `day` with the value they had then: the old value
     of the first later change. Columns table_name, row_id, column_name,
     restored_value, undone_changes and readable, which tells whether the text
     is a value of the column's type."""
-    def one_of(columns: list[tuple[str, str]]) -> Column:
-        return F.struct("table_name", "column_name").isin(
-            [F.struct(F.lit(t), F.lit(c)) for t, c in columns]) if columns else F.lit(False)
-
-    kinds = {(name, c): t.typeName() for name, spec in FACT_TABLES.items() for c, t in spec.business}
-    old = F.col("restored_value")
-    readable = (F.when(one_of([k for k, t in kinds.items() if t == "date"]),
-                       old.rlike(DATE_TEXT) & old.try_cast("date").isNotNull())
-                .when(one_of([k for k, t in kinds.items() if t == "double"]), old.rlike(NUMBER_TEXT))
-                .otherwise(True))
     first = F.min(F.struct("loaded_date", "loaded_time", "audit_id", "old_value"))
-    return (audit_log.where((F.col("loaded_date") > F.lit(day)) & one_of(list(kinds)))
+    return (audit_log.where((F.col("loaded_date") > F.lit(day)) & _one_of(list(CELL_TYPES)))
             .groupBy("table_name", "row_id", "column_name")
             .agg(first["old_value"].alias("restored_value"),
                  F.count(F.lit(1)).alias("undone_changes"))
-            .withColumn("readable", old.isNull() | readable))
+            .withColumn("readable", readable(F.col("restored_value"))))
 
 
 def restored_table(stored: DataFrame, cells: DataFrame, spec: TableSpec) -> DataFrame:

@@ -114,5 +114,29 @@ LOAD_MARKS_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
 ])
 
+# What the silence watch remembers per dataset and area: spells of accepted
+# answers without a long gap (kind 'answers') and the first and last landed
+# document of any verdict (kind 'landed').
+LIFE_SIGNS_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("geo_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("heard_from", T.TimestampType()),
+    T.StructField("heard_until", T.TimestampType()),
+])
+
+# Every alert of the silence watch and what became of it: 'raised', 'heard'
+# (the area answered again) or 'withdrawn' (a late document disproved it).
+SILENCE_LOG_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("geo_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("silent_since", T.TimestampType()),
+    T.StructField("alert_at", T.TimestampType()),
+    T.StructField("heard_again", T.TimestampType()),
+    T.StructField("event", T.StringType()),
+])
+
 # Longest label the stored tables accept.
 MAX_LABEL_LENGTH = 100

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridlens.schemas import (API_RESPONSES_SCHEMA, AUDIT_LOG_SCHEMA, FACT_TABLES,
-                              LOAD_MARKS_SCHEMA)
+                              LIFE_SIGNS_SCHEMA, LOAD_MARKS_SCHEMA, SILENCE_LOG_SCHEMA)
 
 
 def _on_store(path: str):
@@ -49,6 +49,10 @@ def schema_of(name: str) -> T.StructType:
         return API_RESPONSES_SCHEMA
     if name == "load_marks":
         return LOAD_MARKS_SCHEMA
+    if name == "life_signs":
+        return LIFE_SIGNS_SCHEMA
+    if name == "silence_log":
+        return SILENCE_LOG_SCHEMA
     raise KeyError(f"unknown table {name!r}")
 
 

@@ -69,6 +69,22 @@ def apply_documents(store: Store, raw: DataFrame, work: str, batch_id: str,
     return True
 
 
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed documents as a stream; `landing` is a Parquet file or a folder that receives files."""
+    reader = spark.readStream.schema(API_RESPONSES_SCHEMA)
+    if is_file(landing):  # a stream reads folders only
+        landing, name = landing.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
+
+
+def stream_name(checkpoint: str) -> str:
+    """The name under which a store remembers the last batch of a stream."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
 def stream_load(spark: SparkSession, landing: str, store: Store, checkpoint: str, work: str,
                 files_per_batch: int | None = None,
                 loaded_date: dt.date = AS_OF, loaded_time: str = LOAD_TIME) -> None:
@@ -76,14 +92,8 @@ def stream_load(spark: SparkSession, landing: str, store: Store, checkpoint: str
     Parquet file or a folder that receives files) and stop
     (trigger availableNow); rerun it on the same checkpoint to pick up new
     files only."""
-    reader = spark.readStream.schema(API_RESPONSES_SCHEMA)
-    if is_file(landing):  # a stream reads folders only
-        landing, name = landing.rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = reader.parquet(landing)
-    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+    source = landing_stream(spark, landing, files_per_batch)
+    stream_key = stream_name(checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         apply_documents(store, batch, f"{work}/batch-{epoch_id}", f"stream-{stream_key}-{epoch_id}",
