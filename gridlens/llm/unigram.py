@@ -195,7 +195,7 @@ class Unigram:
     def _path(self, word: str, came: Sequence[int], piece: Sequence[int]) -> bytes:
         """The ids on the best way to the word's end. came and piece tell, for
         each position, where the last piece before it starts and which it is."""
-        out, end = array("i"), len(word)
+        out, end = [], len(word)
         while end:
             start, which = came[end], piece[end]
             if which >= 0:
@@ -203,8 +203,7 @@ class Unigram:
             else:
                 out.extend(self.byte_id[b] for b in reversed(word[start:end].encode("utf-8")))
             end = start
-        out.reverse()
-        return out.tobytes()
+        return array("i", out[::-1]).tobytes()
 
     def _matches(self, codes: np.ndarray, first: int, last: int) -> tuple[list[int], ...]:
         """Start, end and id of all pieces that start in [first, last), in that order."""
