@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans import (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, known_values,
-                            loads, maintenance, price_history, prices, quality, recovery, refresh, strict_load, trends)
+                            loads, maintenance, price_history, prices, quality, recovery, refresh, report_changes,
+                            strict_load, trends)
 from gridlens.streaming import silence, stream_load
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -19,7 +20,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     modules = (annual, audit, catch_up, daily, daily_run, exchanges, generation, ingest, known_values,
-               loads, maintenance, price_history, prices, quality, recovery, refresh, silence, stream_load, strict_load, trends)
+               loads, maintenance, price_history, prices, quality, recovery, refresh, report_changes,
+               silence, stream_load, strict_load, trends)
     out: dict[str, Job] = {}
     for m in modules:
         for attr in dir(m):

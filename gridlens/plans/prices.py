@@ -78,8 +78,13 @@ def monthly_matrix(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     total: the mean of monthly means for AVG, the mean of monthly maxima for
     MAX and the smallest monthly minimum for MIN (all from rounded monthly
     figures)."""
+    return month_matrix_of(monthly_stats(prices, by), by)
+
+
+def month_matrix_of(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The monthly matrix from its unrounded statistics."""
     keys = ["geo_id", *by, "year"]
-    rows = _stat_rows(monthly_stats(prices, by), keys, "month")
+    rows = _stat_rows(stats, keys, "month")
     value = F.col("value")
     months = [F.max(F.when(F.col("month") == i + 1, value)).alias(name)
               for i, name in enumerate(MONTH_COLUMNS)]
@@ -118,8 +123,13 @@ def band_prices(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Year-by-band price matrix with AVG, MAX and MIN rows over the raw
     prices of each band (no total). `by` ("series", say) keeps unlike prices
     apart."""
+    return band_matrix_of(band_stats(prices, by), by)
+
+
+def band_matrix_of(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The band matrix from its unrounded statistics."""
     keys = ["geo_id", *by, "year"]
-    rows = _stat_rows(band_stats(prices, by), keys, "band")
+    rows = _stat_rows(stats, keys, "band")
     bands = [F.max(F.when(F.col("band") == name, F.col("value"))).alias(name)
              for name, _ in PRICE_BANDS]
     matrix = (rows.groupBy(*keys, "stat").agg(*bands)

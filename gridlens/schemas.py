@@ -138,5 +138,25 @@ SILENCE_LOG_SCHEMA = T.StructType([
     T.StructField("event", T.StringType()),
 ])
 
+# What each month adds to the published reports: one row per area and label, with
+# the first of the month as its day. Amounts have the columns of their table, so a
+# report reads them in place of its rows.
+_SUM = T.DecimalType(38, 12)
+MONTHLY_SUMS = {
+    "generation": ("generation_sums", T.StructType([
+        T.StructField("geo_id", T.LongType()), T.StructField("day", _D),
+        T.StructField("source", _S), T.StructField("value_mwh", _SUM)])),
+    "demand": ("demand_sums", T.StructType([
+        T.StructField("geo_id", T.LongType()), T.StructField("day", _D),
+        T.StructField("value_mwh", _SUM)])),
+    "prices": ("price_sums", T.StructType([
+        T.StructField("geo_id", T.LongType()), T.StructField("day", _D),
+        T.StructField("band", _S), T.StructField("sum", _SUM), T.StructField("n", T.LongType()),
+        T.StructField("min", _F), T.StructField("max", _F)])),
+    "exchanges": ("exchange_sums", T.StructType([
+        T.StructField("geo_id", T.LongType()), T.StructField("day", _D),
+        T.StructField("country", _S), T.StructField("flow", _S), T.StructField("value_mwh", _SUM)])),
+}
+
 # Longest label the stored tables accept.
 MAX_LABEL_LENGTH = 100

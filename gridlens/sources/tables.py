@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridlens.schemas import (API_RESPONSES_SCHEMA, AUDIT_LOG_SCHEMA, FACT_TABLES,
-                              LIFE_SIGNS_SCHEMA, LOAD_MARKS_SCHEMA, SILENCE_LOG_SCHEMA)
+                              LIFE_SIGNS_SCHEMA, LOAD_MARKS_SCHEMA, MONTHLY_SUMS, SILENCE_LOG_SCHEMA)
 
 
 def _on_store(path: str):
@@ -53,6 +53,9 @@ def schema_of(name: str) -> T.StructType:
         return LIFE_SIGNS_SCHEMA
     if name == "silence_log":
         return SILENCE_LOG_SCHEMA
+    sums = dict(MONTHLY_SUMS.values())
+    if name in sums:
+        return sums[name]
     raise KeyError(f"unknown table {name!r}")
 
 
