@@ -6,7 +6,8 @@ anchor: the hash of its least 32-byte part, which equal strings share. Strings
 that start next to each other mostly have the same anchor and travel as one
 piece of text. Only pieces whose anchor occurs again are compared: a suffix
 array over them, built by two-stage sorting, puts equal strings side by side,
-where their common prefix shows.
+where their common prefix shows. Pieces of an anchor with more text than one array
+should hold are first split, so that equal strings stay together.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ GRAM = 32
 PIECE, CHUNK = 4096, 1 << 22
 #: Bytes of the pieces that one suffix array should hold.
 ARRAY_BYTES = 2_000_000
+#: Strings in a part of a split piece, from the first splitting to the last.
+WIDTHS = (32, 1)
 
 
 def _words(raw: np.ndarray, offset: int, count: int, kind: str) -> np.ndarray:
@@ -35,27 +38,33 @@ def _words(raw: np.ndarray, offset: int, count: int, kind: str) -> np.ndarray:
     return np.ndarray(count, kind, raw, offset, (1,))
 
 
+def _anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every 32-byte part, and for each string where its least part starts."""
+    grams, width = len(raw) - GRAM + 1, length - GRAM + 1
+    h = np.zeros(grams, np.uint64)
+    for offset in range(0, GRAM, 8):
+        h = (h ^ _words(raw, offset, grams, "<u8")) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(31)
+    # The upper bits decide; the position makes the first of equal ones the least.
+    ranked = (h & ~np.uint64(0xFFFFFF)) | np.arange(grams, dtype=np.uint64)
+    rows = np.full(-(-grams // width) * width, np.uint64(2 ** 64 - 1))
+    rows[:grams] = ranked
+    rows = rows.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(rows, axis=1).ravel()
+    count = len(raw) - length + 1
+    least = np.minimum(ahead[:count], behind[width - 1:width - 1 + count]) & np.uint64(0xFFFFFF)
+    return h, least.astype(np.int64)
+
+
 def anchored(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one anchor: anchor, start, number of
     strings, and whether the run itself may hold equal strings."""
     found = []
     for first in range(0, max(0, len(text) - length + 1), CHUNK):
         raw = np.frombuffer(text[first:first + CHUNK + length - 1], np.uint8)
-        grams, width = len(raw) - GRAM + 1, length - GRAM + 1
-        h = np.zeros(grams, np.uint64)
-        for offset in range(0, GRAM, 8):
-            h = (h ^ _words(raw, offset, grams, "<u8")) * np.uint64(0x9E3779B97F4A7C15)
-            h ^= h >> np.uint64(31)
-        # The upper bits decide; the position makes the first of equal ones the least.
-        ranked = (h & ~np.uint64(0xFFFFFF)) | np.arange(grams, dtype=np.uint64)
-        rows = np.full(-(-grams // width) * width, np.uint64(2 ** 64 - 1))
-        rows[:grams] = ranked
-        rows = rows.reshape(-1, width)
-        ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        behind = np.minimum.accumulate(rows, axis=1).ravel()
-        count = len(raw) - length + 1
-        least = (np.minimum(ahead[:count], behind[width - 1:width - 1 + count])
-                 & np.uint64(0xFFFFFF)).astype(np.int64)
+        h, least = _anchors(raw, length)
+        count = len(least)
         anchor = h[least]
         new = np.append(True, anchor[1:] != anchor[:-1])
         moved = np.append(False, least[1:] != least[:-1]) & ~new
@@ -68,6 +77,22 @@ def anchored(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def parts(piece: bytes, length: int, width: int) -> list[tuple[int, int, int]]:
+    """A piece split into parts of up to width neighbouring strings: key, start and
+    number of strings.
+
+    Which strings make a part follows from how far their anchor is from their start.
+    All that could be in it hold the same bytes in the middle, whose hash is the key.
+    So equal strings have equal keys, wherever they are.
+    """
+    least = _anchors(np.frombuffer(piece, np.uint8), length)[1]
+    middle = least - (least - np.arange(len(least))) // width * width
+    start = np.flatnonzero(np.append(True, middle[1:] != middle[:-1]))
+    keys = [hashlib.blake2b(piece[m:m + length - width + 1], digest_size=8).digest() for m in middle[start]]
+    return list(zip(np.frombuffer(b"".join(keys), np.int64).tolist(), start.tolist(),
+                    np.diff(np.append(start, len(least))).tolist()))
+
+
 class _Hashes:
     """Hashes of any part of a text: a sum of the bytes' random values times powers
     of an odd number, scaled back to the first power."""
@@ -198,17 +223,56 @@ def _compare(length: int):
     return compared
 
 
-def _digests(length: int):
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Every string of a piece by its digest."""
-        for rows in batches:
-            for anchor, name, copies, piece in zip(rows["anchor"], rows["name"], rows["copies"],
-                                                   rows["piece"]):
-                n = len(piece) - length + 1
-                yield pd.DataFrame({"anchor": anchor, "name": name, "copies": copies, "low": range(n),
-                                    "digest": [hashlib.blake2b(piece[i:i + length], digest_size=16)
-                                               .digest() for i in range(n)]})
-    return listed
+def _split(length: int, width: int):
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The parts of pieces, each with the piece and the place it comes from."""
+        names, rows, held = ["anchor", "piece", "copies", "of_anchor", "of_name", "first"], [], 0
+        for batch in batches:
+            for anchor, name, copies, piece in zip(batch["anchor"], batch["name"], batch["copies"], batch["piece"]):
+                for key, start, strings in parts(piece, length, width):
+                    rows.append((key, piece[start:start + strings + length - 1], copies, anchor, name, start))
+                    held += strings + length
+                if held > CHUNK:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=names)
+    return split
+
+
+def _distinct(pieces: DataFrame) -> DataFrame:
+    return staged(pieces.groupBy("anchor", "name").agg(
+        F.first("piece").alias("piece"), F.sum("copies").alias("copies")), "distinct-pieces")
+
+
+def _again(pieces: DataFrame, length: int, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+    """Rows (anchor, name, again) of distinct pieces (anchor, name, piece, copies): the
+    ranges of starts whose strings occur again under the same anchor.
+
+    Strings of an anchor with too much text are split by what equal strings share, first
+    roughly and then one by one, where equal ones are a single piece.
+    """
+    sizes = pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("bytes"))
+    large = staged(sizes.where(F.col("bytes") > ARRAY_BYTES).select("anchor"), "large-anchors")
+    split = bool(widths) and not large.isEmpty()
+    small = pieces.join(large, "anchor", "left_anti") if split else pieces
+    total = small.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    ranges = (small.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(total / ARRAY_BYTES)))))
+              .applyInPandas(_compare(length), "anchor long, name string, low long, high long"))
+    if split:
+        cut = staged(pieces.join(large, "anchor").mapInPandas(
+            _split(length, widths[0]), "anchor long, piece binary, copies long, of_anchor long, of_name string, "
+                                       "first long").withColumn("name", F.md5("piece")), "parts")
+        found = cut.drop("piece").join(_again(_distinct(cut), length, widths[1:]), ["anchor", "name"])
+        found = found.select(F.col("of_anchor").alias("anchor"), F.col("of_name").alias("name"), F.inline(
+            F.transform("again", lambda r: F.struct((F.col("first") + r["low"]).alias("low"),
+                                                    (F.col("first") + r["high"]).alias("high")))))
+        # Ranges of neighbouring parts that touch make one.
+        order = Window.partitionBy("anchor", "name").orderBy("low")
+        opens = F.coalesce((F.lag("high").over(order) != F.col("low")).cast("int"), F.lit(1))
+        ranges = ranges.unionByName(
+            found.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order))
+            .groupBy("anchor", "name", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run"))
+    return ranges.groupBy("anchor", "name").agg(F.collect_list(F.struct("low", "high")).alias("again"))
 
 
 def repeated_ranges(docs: DataFrame, length: int, text_col: str = "text") -> DataFrame:
@@ -244,29 +308,8 @@ def repeated_ranges(docs: DataFrame, length: int, text_col: str = "text") -> Dat
     places = staged(cut.select("text_name", "copies", F.col("run.anchor").alias("anchor"),
                                F.col("run.start").alias("start"), piece.alias("piece"))
                     .withColumn("name", F.md5("piece")), "pieces")
-    pieces = staged(places.groupBy("anchor", "name").agg(
-        F.first("piece").alias("piece"), F.sum("copies").alias("copies")), "distinct-pieces")
-
-    by_anchor = pieces.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("bytes"))
-    # An anchor with more text than one array should hold: its strings are counted one by one.
-    large = staged(by_anchor.where(F.col("bytes") > ARRAY_BYTES).select("anchor"), "large-anchors")
-    total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    arrays = max(1, math.ceil(total / ARRAY_BYTES))
-    schema = "anchor long, name string, low long, high long"
-    compared = (pieces.join(large, "anchor", "left_anti")
-                .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(arrays)))
-                .applyInPandas(_compare(length), schema))
-    strings = pieces.join(large, "anchor").select("anchor", "name", "copies", "piece").mapInPandas(
-        _digests(length), "anchor long, name string, copies long, low long, digest binary")
-    again = strings.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
-    # Neighbouring strings that all occur again make one range.
-    nth = F.row_number().over(Window.partitionBy("anchor", "name").orderBy("low"))
-    counted = (strings.join(again, "digest").select("anchor", "name", "low", (F.col("low") - nth).alias("run"))
-               .groupBy("anchor", "name", "run").agg(F.min("low").alias("low"), (F.max("low") + 1).alias("high"))
-               .drop("run"))
     # One row for each distinct piece, so that places shared by many texts meet one row.
-    ranges = compared.unionByName(counted).groupBy("anchor", "name").agg(
-        F.collect_list(F.struct("low", "high")).alias("again"))
+    ranges = _again(_distinct(places), length)
     moved = F.transform("again", lambda r: F.struct(
         (F.col("start") + r["low"]).alias("start"), (F.col("start") + r["high"] + length - 1).alias("end")))
     return (places.drop("piece").join(ranges, ["anchor", "name"]).groupBy("text_name")

@@ -159,7 +159,7 @@ def test_removed_bytes_match_brute_force(spark, odd, none, monkeypatch):
         gone = {j for i in range(len(t or "") - 39) if counts[t[i:i + 40]] > 1 for j in range(i, i + 40)}
         want[n] = "".join(c for j, c in enumerate(t or "") if j not in gone)
     docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
-    for limit in (2_000_000, 100):  # the second leaves it to counting
+    for limit in (2_000_000, 600, 50):  # the smaller ones split once and twice
         monkeypatch.setattr(repeats, "ARRAY_BYTES", limit)
         got = {r.n: bytes(r.kept).decode() for r in repeats.remove_repeats(docs, 40).collect()}
         assert got == want
