@@ -42,6 +42,14 @@ def test_number_rows_distinct_above_base_and_monotone_in_day(spark):
             assert i2 > i1
 
 
+def test_numbered_rows_are_merged_rather_than_broadcast(spark):
+    """A packed file of many rows looks small, and the driver can't hold them all."""
+    src = spark.range(100).selectExpr("id AS k", "date_add(DATE'2025-01-01', CAST(id % 9 AS int)) AS day")
+    staged = L.stage(src, f"{new_work_dir(spark, 'test-merged')}/in")
+    plan = L.number_rows(staged, "day", 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+
+
 def test_replace_days_matches_brute_force(spark):
     d = lambda n: dt.date(2025, 1, n)
     stored = [(1, d(1), 1.0), (1, d(2), 2.0), (1, d(5), 5.0), (1, None, 9.0), (2, d(3), 3.0)]
