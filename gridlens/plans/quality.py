@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.labels import AS_OF, EPOCH
+from gridlens.operators.parts import in_parts
 from gridlens.schemas import FACT_TABLES
 from gridlens.sources.tables import read_facts, read_table
 
@@ -88,7 +89,8 @@ def duplicate_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
     the surplus rows beyond the first of each key (nulls compare equal)."""
     parts = []
     for name, spec in FACT_TABLES.items():
-        per_key = tables[name].groupBy(*spec.natural_key).agg(F.count(F.lit(1)).alias("n"))
+        key = spec.natural_key
+        per_key = in_parts(tables[name], *key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
         agg = per_key.agg(
             F.count(F.lit(1)).alias("keys"),
             F.count_if(F.col("n") > 1).alias("repeated_keys"),
@@ -107,7 +109,7 @@ def duplicate_price_keys(prices: DataFrame) -> DataFrame:
     serves both steps."""
     key = list(FACT_TABLES["prices"].natural_key)
     latest = F.struct("loaded_date", "loaded_time", "id", "price")
-    per_price = prices.repartition(*key).groupBy(*key, "price").agg(
+    per_price = in_parts(prices, *key).groupBy(*key, "price").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id"), F.max("id").alias("max_id"),
         F.max(latest).alias("latest"))
     per_key = per_price.groupBy(*key).agg(
@@ -132,8 +134,8 @@ def price_slot_completeness(prices: DataFrame) -> DataFrame:
     shuffle by area, day and series serves both the slots and their count."""
     rows = prices.filter(F.col("day").isNotNull() & F.col("local_time").isNotNull()
                          & F.col("series").isNotNull())
-    per_slot = rows.repartition("geo_id", "day", "series").groupBy("geo_id", "day", "series", "local_time", "utc_offset").agg(
-        F.count(F.lit(1)).alias("n"))
+    per_slot = in_parts(rows, "geo_id", "day", "series", most=prices.count()).groupBy(
+        "geo_id", "day", "series", "local_time", "utc_offset").agg(F.count(F.lit(1)).alias("n"))
     agg = per_slot.groupBy("geo_id", "day", "series").agg(
         F.count(F.lit(1)).alias("slots"),
         F.sum(F.col("n") - 1).alias("extra_rows"),
