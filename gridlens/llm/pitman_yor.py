@@ -6,21 +6,24 @@ which all contexts share as their parent. Gibbs sampling moves customers between
 tables, and a word's probability is averaged over several samples.
 
 All that the model knows about one word is sampled in one task, so the corpus is
-dealt by word. Only totals for each context are shared between tasks.
+dealt by word. After each sweep over all customers, the tasks share how many tables
+each restaurant has, so that the probabilities of all words add up to 1.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.common import read, staged
+from gridlens.llm.common import Relay, read
 from gridlens.llm.words import MARK, byte_table, chunks, encode
 
 #: Contexts, which bounds what all tasks share.
@@ -30,11 +33,18 @@ GROUP = 8 << 20
 #: A discount is a whole number of these parts of a customer, so that sums are exact.
 PARTS = 1024
 STRENGTH = 1.0
+#: A sweep moves the customers of a dish in so many turns, each with what the last one left.
+TURNS = 4
 
 PACKED = ("part long, chunk long, names binary, each binary, context binary, doc binary, n binary, "
           "learned binary, ids array<long>, tokens array<long>")
-STATS = ("context_words", "context_cells", "once_twice")
-
+STATS = ("context_words", "once_twice")
+#: Who sits where in one part: its learned cells and their tables, the root restaurant's,
+#: what the samples so far add up to, and what other parts need to know.
+SEATS = ("part long, word binary, context binary, count binary, kinds long, tables binary, sizes binary, "
+         "root_tables binary, root_sizes binary, taken binary, roots binary, "
+         "context_tables array<long>, root_total array<long>")
+SEAT_COLUMNS = [c.split()[0] for c in SEATS.split(", ")]
 
 #: What one part adds to the documents of one chunk: which it touches, and sums for them.
 SUMS = ("chunk long, used binary, known binary, base binary, score binary, ids array<long>, "
@@ -109,7 +119,10 @@ class _Part:
             self.used.append(np.packbits(used).tobytes())
             self.starts.append(self.starts[-1] + int(used.sum()))
         coded = pa.array(names, pa.binary()).dictionary_encode()
-        key = np.repeat(coded.indices.to_numpy().astype(np.int64) * CONTEXTS, np.concatenate(sizes))
+        # Words are numbered in their order, so that dealing them again gives the same numbers.
+        number = np.empty(len(coded.dictionary), np.int64)
+        number[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(number))
+        key = np.repeat(number[coded.indices.to_numpy()] * CONTEXTS, np.concatenate(sizes))
         key += np.concatenate([_numbers(c, np.uint16) for c in rows["context"]])
         self.n, self.doc = np.concatenate([_numbers(n) for n in rows["n"]]), np.concatenate(doc)
         cells, place = np.unique(key, return_inverse=True)
@@ -118,64 +131,87 @@ class _Part:
         self.count = np.bincount(self.cell, self.n * np.concatenate(learn), len(cells)).astype(np.int64)
         self.words = np.bincount(self.word, self.count, len(coded.dictionary)).astype(np.int64)
 
-    def stats(self) -> tuple[list, list, list]:
-        """Learned words and cells of each context; then words, and cells and words of
+    def stats(self) -> tuple[list, list]:
+        """Learned words of each context; then words, and cells and words of
         the root restaurant that occur once and twice."""
         held = self.count > 0
         root = np.bincount(self.word[held])
         return (np.bincount(self.context, self.count, CONTEXTS).astype(np.int64).tolist(),
-                np.bincount(self.context[held], minlength=CONTEXTS).tolist(),
                 [int(v) for v in ((self.words > 0).sum(), (self.count == 1).sum(), (self.count == 2).sum(),
                                   (root == 1).sum(), (root == 2).sum())])
 
 
 class Seating:
     """Customers at tables, for many dishes at once. A dish has a place for each table
-    that it may need: as many as it has customers at most."""
+    that it may need.
+
+    Customers of a dish who move together are picked at even distances from a random
+    start. So many of them as fall to each table follow from its bounds alone, and the
+    work grows with tables, not with customers.
+    """
 
     def __init__(self, room: np.ndarray, customers: np.ndarray):
         self.first, self.size = np.cumsum(room) - room, np.zeros(room.sum(), np.int64)
+        self.dish = np.repeat(np.arange(len(room)), room)
         self.customers, self.tables = customers.copy(), (customers > 0).astype(np.int64)
         self.size[self.first[customers > 0]] = customers[customers > 0]
 
+    @classmethod
+    def of(cls, room: np.ndarray, tables: np.ndarray, sizes: np.ndarray) -> Seating:
+        """Customers at tables of these sizes, given dish by dish."""
+        seats, tables = cls(room.astype(np.int64), np.zeros(len(room), np.int64)), tables.astype(np.int64)
+        dish = np.repeat(np.arange(len(room)), tables)
+        seats.size[seats.first[dish] + np.arange(len(dish)) - (np.cumsum(tables) - tables)[dish]] = sizes
+        seats.customers, seats.tables = np.bincount(dish, sizes, len(room)).astype(np.int64), tables
+        return seats
+
+    def with_room(self, more: np.ndarray) -> Seating:
+        """The same tables, with places for so many more of each dish."""
+        return Seating.of(self.tables + more, self.tables, self.size[self.size > 0])
+
+    def _within(self, values: np.ndarray) -> np.ndarray:
+        """Running sums of each dish's places."""
+        ends = np.cumsum(values)
+        before = np.append(0, ends)[self.first]
+        return ends - before[self.dish]
+
+    def _picked(self, weight: np.ndarray, total: np.ndarray, times: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """How many of each dish's picks fall to each place, by weight out of the total."""
+        step, start = times / np.maximum(total, 1), rng.random(len(times))
+        ends = self._within(weight)
+        below = np.clip(np.ceil(ends * step[self.dish] - start[self.dish]), 0, times[self.dish]).astype(np.int64)
+        below[ends == total[self.dish]] = times[self.dish[ends == total[self.dish]]]
+        picked = np.diff(below, prepend=0)
+        occupied = self.first[self.first < np.append(self.first[1:], len(self.size))]
+        picked[occupied] = below[occupied]
+        return picked
+
     def leave(self, dish: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """Take away one random customer for each of the sorted dishes, different ones where
-        a dish repeats. Tells which of them closed a table."""
-        if not len(dish):
-            return np.zeros(0, bool)
+        """Take away one random customer for each of the dishes, different ones where a
+        dish repeats. Returns the number of tables closed for every dish."""
         times = np.bincount(dish, minlength=len(self.first))
-        nth = np.arange(len(dish)) - (np.cumsum(times) - times)[dish]
-        pick = ((nth + rng.random(len(times))[dish]) * self.customers[dish] / times[dish]).astype(np.int64)
-        ends, at = np.cumsum(self.size), self.first[dish]
-        place = np.searchsorted(ends, ends[at] - self.size[at] + np.minimum(pick, self.customers[dish] - 1), "right")
-        np.subtract.at(self.size, place, 1)
-        places, last = np.unique(place, return_index=True)
-        closed = np.zeros(len(dish), bool)
-        closed[last] = self.size[places] == 0
+        gone = self._picked(self.size, self.customers, times, rng)
+        self.size -= gone
+        closed = np.bincount(self.dish[(gone > 0) & (self.size == 0)], minlength=len(times))
         self.customers -= times
-        self.tables -= np.bincount(dish[closed], minlength=len(times))
+        self.tables -= closed
         return closed
 
     def enter(self, dish: np.ndarray, fresh: np.ndarray, discount: int, rng: np.random.Generator) -> np.ndarray:
-        """Seat one customer for each of the sorted dishes: at a new table with weight fresh,
-        at an old one with its size less the discount. Tells who opened a table."""
-        if not len(dish):
-            return np.zeros(0, bool)
+        """Seat one customer for each of the dishes: at a new table with weight fresh, at an
+        old one with its size less the discount. Returns the number of tables opened for
+        every dish."""
+        times, new = np.bincount(dish, minlength=len(self.first)), np.zeros(len(self.first))
+        new[dish] = fresh
         weight = self.size * PARTS - discount * (self.size > 0)
-        old = (self.customers * PARTS - discount * self.tables)[dish]
-        draw = rng.random(len(dish)) * (old + fresh * PARTS)
-        opened = (draw >= old) | (old == 0)
-        ends, at = np.cumsum(weight), self.first[dish[~opened]]
-        joined = np.searchsorted(ends, ends[at] - weight[at] + draw[~opened].astype(np.int64), "right")
+        joined = self._picked(weight, self.customers * PARTS - discount * self.tables + new * PARTS, times, rng)
+        opened = times - np.bincount(self.dish, joined, len(times)).astype(np.int64)
         # New tables take the first free places of their dish.
-        free, new = np.cumsum(self.size == 0), dish[opened]
-        times = np.bincount(new, minlength=len(self.first))
-        nth = np.arange(len(new)) - (np.cumsum(times) - times)[new]
-        taken = np.searchsorted(free, free[self.first[new]] - (self.size[self.first[new]] == 0) + nth + 1)
-        np.add.at(self.size, joined, 1)
-        self.size[taken] = 1
-        self.customers += np.bincount(dish, minlength=len(self.first))
-        self.tables += times
+        free = self.size == 0
+        self.size += joined
+        self.size[free & (self._within(free) <= opened[self.dish])] = 1
+        self.customers += times
+        self.tables += opened
         return opened
 
 
@@ -184,51 +220,111 @@ def discount_of(once: int, twice: int) -> int:
     return min(PARTS * 9 // 10, max(PARTS // 10, PARTS * once // max(1, once + 2 * twice)))
 
 
-def probabilities(part: _Part, context_words: np.ndarray, context_cells: np.ndarray, totals: list[int], *,
-                  burn_in: int, samples: int, seed: int) -> np.ndarray:
-    """The probability of each cell's word in its context, averaged over samples.
+class Totals(NamedTuple):
+    """Tables of each context and of the root restaurant, in all parts together."""
 
-    The tables of other parts are taken to grow in the same proportion as here.
-    """
-    words, once, twice, root_once, root_twice = totals
-    rng = np.random.default_rng(seed)
-    inner, outer = discount_of(once, twice), discount_of(root_once, root_twice)
-    held = np.flatnonzero(part.count > 0)
-    # A customer alone in a cell always sits alone; only the others move.
-    moving = np.flatnonzero(part.count > 1)
-    word = part.word[moving]
-    cells = Seating(part.count[moving], part.count[moving])
-    root = Seating(part.words, np.bincount(part.word[held], minlength=len(part.words)))
-    tables = (part.count > 0).astype(np.int64)
-    base = 1 / (words + 1)
-    kinds, mean = max(1, (part.words > 0).sum()), np.zeros(len(part.count))
-
-    def root_weight() -> float:
+    contexts: np.ndarray
+    root: int
+
+
+class Rates(NamedTuple):
+    """The discounts of the contexts and of the root restaurant, in PARTS, and all learned words."""
+
+    inner: int
+    outer: int
+    words: int
+
+    def parent(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+        """The probability of each word in the root restaurant."""
+        return ((customers - self.outer / PARTS * tables + self.root_weight(totals))
+                / (STRENGTH + totals.contexts.sum()))
+
+    def root_weight(self, totals: Totals) -> float:
         """The weight of a new table of a word in the root restaurant."""
-        return (STRENGTH + outer / PARTS * words * root.tables.sum() / kinds) * base
+        return (STRENGTH + self.outer / PARTS * totals.root) / (self.words + 1)
 
-    def spread() -> float:
-        return tables.sum() / max(1, len(held))
+    def backoff(self, totals: Totals) -> np.ndarray:
+        """The weight of a new table in each context."""
+        return STRENGTH + self.inner / PARTS * totals.contexts
 
-    def parent() -> np.ndarray:
-        return ((root.customers - outer / PARTS * root.tables + root_weight())
-                / (STRENGTH + context_cells.sum() * spread()))
 
-    for step in range(burn_in + samples):
-        closed = cells.leave(np.arange(len(moving)), rng)
-        root.leave(word[closed], rng)
-        fresh = STRENGTH + inner / PARTS * context_cells[part.context[moving]] * spread()
-        opened = cells.enter(np.arange(len(moving)), fresh * parent()[word], inner, rng)
-        root.enter(word[opened], root_weight(), outer, rng)
-        again = np.flatnonzero(root.customers > 1)
+def _turn(customers: np.ndarray, turn: int) -> np.ndarray:
+    """The dishes of the customers who move in one of the turns. Who sits alone stays."""
+    times = (turn + 1) * customers // TURNS - turn * customers // TURNS
+    return np.repeat(np.arange(len(customers)), np.where(customers > 1, times, 0))
+
+
+def _seats(word, context, count, kinds: int, cells: Seating, root: Seating, taken, roots) -> dict:
+    tables = np.ones(len(count), np.int64)
+    tables[count > 1] = cells.tables
+    return {"word": _bytes(word), "context": _bytes(context, np.uint16), "count": _bytes(count), "kinds": kinds,
+            "tables": _bytes(cells.tables), "sizes": _bytes(cells.size[cells.size > 0]),
+            "root_tables": _bytes(root.tables), "root_sizes": _bytes(root.size[root.size > 0]),
+            "taken": _bytes(taken), "roots": _bytes(roots),
+            "context_tables": np.bincount(context, tables, CONTEXTS).astype(np.int64).tolist(),
+            "root_total": [int(root.tables.sum())]}
+
+
+def first_seats(part: _Part) -> dict:
+    """All customers of a cell at one table, and all of a word in the root restaurant."""
+    held = part.count > 0
+    word, context, count = part.word[held], part.context[held], part.count[held]
+    kinds = len(part.words)
+    own = np.bincount(word, minlength=kinds)
+    return _seats(word, context, count, kinds, Seating(np.ones_like(count[count > 1]), count[count > 1]), Seating((own > 0).astype(np.int64), own),
+                  np.zeros(len(count)), np.zeros(0))
+
+
+def sweep(seats: dict, totals: Totals, rates: Rates, rng: np.random.Generator, sample: bool) -> dict:
+    """Seat every customer of a part again, and keep the result as a sample if asked to."""
+    word, count, kinds = _numbers(seats["word"]), _numbers(seats["count"]).astype(np.int64), seats["kinds"]
+    context = _numbers(seats["context"], np.uint16)
+    # A customer alone in a cell always sits alone; only the others move.
+    moving = np.flatnonzero(count > 1)
+    own, place = word[moving], context[moving]
+    tables, root_tables = _numbers(seats["tables"]), _numbers(seats["root_tables"])
+    cells = Seating.of(tables, tables, _numbers(seats["sizes"]))
+    root = Seating.of(root_tables, root_tables, _numbers(seats["root_sizes"]))
+    weight = rates.root_weight(totals)
+    for turn in range(TURNS):
+        dish = _turn(cells.customers, turn)
+        times = np.bincount(dish, minlength=len(own))
+        cells = cells.with_room(times)
+        most = np.bincount(own, times, kinds).astype(np.int64)
+        root = root.with_room(most + (root.customers + most) // TURNS + 1)
+        root.leave(np.repeat(own, cells.leave(dish, rng)), rng)
+        fresh = rates.backoff(totals)[place] * rates.parent(root.customers, root.tables, totals)[own]
+        root.enter(np.repeat(own, cells.enter(dish, fresh[dish], rates.inner, rng)), weight, rates.outer, rng)
+        again = _turn(root.customers, turn)
         root.leave(again, rng)
-        root.enter(again, root_weight(), outer, rng)
-        tables[moving] = cells.tables
-        if step >= burn_in:
-            backoff = STRENGTH + inner / PARTS * context_cells[part.context] * spread()
-            mean += ((part.count - inner / PARTS * tables + backoff * parent()[part.word])
-                     / (STRENGTH + context_words[part.context]))
-    return mean / samples
+        root.enter(again, weight, rates.outer, rng)
+    taken, roots = _numbers(seats["taken"]).astype(np.int64), _numbers(seats["roots"])
+    if sample:
+        taken += 1
+        taken[moving] += cells.tables - 1
+        roots = np.concatenate([roots, root.customers, root.tables])
+    return _seats(word, context, count, kinds, cells, root, taken, roots)
+
+
+def probabilities(part: _Part, seats: dict, samples: list[Totals], rates: Rates,
+                  context_words: np.ndarray) -> np.ndarray:
+    """The probability of each cell's word in its context, averaged over the samples."""
+    mean = part.count.astype(float)
+    mean[part.count > 0] -= rates.inner / PARTS * _numbers(seats["taken"]) / len(samples)
+    roots = _numbers(seats["roots"]).reshape(len(samples), 2, -1).astype(np.int64)
+    for totals, (customers, tables) in zip(samples, roots):
+        parent = rates.parent(customers, tables, totals)
+        mean += rates.backoff(totals)[part.context] * parent[part.word] / len(samples)
+    return mean / (STRENGTH + context_words[part.context])
+
+
+def _added(parts: DataFrame, *stats: str) -> list[np.ndarray]:
+    """Arrays of all parts, added up place by place."""
+    rows = reduce(DataFrame.unionByName, [
+        parts.select(F.lit(s).alias("stat"), F.posexplode(s).alias("i", "v")) for s in stats]).groupBy(
+            "stat", "i").agg(F.sum("v").alias("v")).collect()
+    sums = {(r["stat"], r["i"]): r["v"] for r in rows}
+    return [np.array([sums[s, i] for i in range(sum(name == s for name, _ in sums))], np.int64) for s in stats]
 
 
 def score_texts(docs: DataFrame, learn: Column, *, burn_in: int = 6, samples: int = 4, seed: int = 5,
@@ -249,27 +345,46 @@ def score_texts(docs: DataFrame, learn: Column, *, burn_in: int = 6, samples: in
     length = rows.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0))).first()[0]
     parts = max(1, -(-length // group))
 
-    # Dealt twice, once for the totals and once to score: keeping the dealt words would take
-    # as much disk, and several parts in one task's memory.
+    # Dealt twice, once to seat the learned words and once to score: keeping the dealt words
+    # would take as much disk, and several parts in one task's memory.
     packed = rows.mapInArrow(_deal(parts), PACKED)
-    held = packed.groupBy("part").applyInPandas(
-        lambda own: pd.DataFrame([_Part(own).stats()]), ", ".join(f"{s} array<long>" for s in STATS))
-    held = staged(held, "context-totals")
-    sums = {}
-    for r in reduce(DataFrame.unionByName, [
-            held.select(F.lit(s).alias("stat"), F.posexplode(s).alias("i", "v")) for s in STATS]).groupBy(
-                "stat", "i").agg(F.sum("v").alias("v")).collect():
-        sums.setdefault(r["stat"], {})[r["i"]] = r["v"]
-    if not sums:
+
+    def seated(rows: pd.DataFrame) -> pd.DataFrame:
+        part = _Part(rows)
+        return pd.DataFrame([dict(zip(STATS, part.stats())) | first_seats(part) | {"part": rows["part"].iloc[0]}])
+
+    relay = Relay(docs.sparkSession, "seats")
+    seats = relay.stage(packed.groupBy("part").applyInPandas(
+        seated, SEATS + "".join(f", {s} array<long>" for s in STATS)))
+    context_words, totals = _added(seats, *STATS)
+    if not len(totals):
         return docs.sparkSession.createDataFrame([], RESULT)
-    context_words, context_cells, totals = ([sums[s][i] for i in range(len(sums[s]))] for s in STATS)
-    context_words, context_cells = np.array(context_words), np.array(context_cells)
+    words, once, twice, root_once, root_twice = map(int, totals)
+    rates = Rates(discount_of(once, twice), discount_of(root_once, root_twice), words)
     trained = int(context_words.sum())
 
-    def scored(rows: pd.DataFrame) -> pd.DataFrame:
+    def shared() -> Totals:
+        contexts, root = _added(seats, "context_tables", "root_total")
+        return Totals(contexts, int(root[0]))
+
+    def swept(step: int, now: Totals):
+        def again(batches):
+            for batch in batches:
+                for own in batch.to_dict("records"):
+                    rng = np.random.default_rng([seed, own["part"], step])
+                    yield pd.DataFrame([sweep(own, now, rates, rng, step >= burn_in) | {"part": own["part"]}])
+        return again
+
+    now, taken = shared(), []
+    for step in range(burn_in + samples):
+        seats = relay.stage(seats.select(*SEAT_COLUMNS).mapInPandas(swept(step, now), SEATS))
+        now = shared()
+        if step >= burn_in:
+            taken.append(now)
+
+    def scored(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         part = _Part(rows)
-        p = np.log10(probabilities(part, context_words, context_cells, totals, burn_in=burn_in, samples=samples,
-                                   seed=[seed, int(rows["part"].iloc[0])]))
+        p = np.log10(probabilities(part, own.iloc[0].to_dict(), taken, rates, context_words))
         count = part.words[part.word]
         known, base, score = (np.bincount(part.doc, part.n * v[part.cell])
                               for v in (count > 0, np.log10(count + 0.5), p))
@@ -286,11 +401,12 @@ def score_texts(docs: DataFrame, learn: Column, *, burn_in: int = 6, samples: in
         for r in rows.itertuples(index=False):
             out[:, _marks(r.used)[:size]] += [_numbers(r.known), np.frombuffer(r.base), np.frombuffer(r.score, np.float32)]
         tokens = np.array(head["tokens"])
-        scale = np.log10(trained + 0.5 * (totals[0] + 1))
+        scale = np.log10(trained + 0.5 * (words + 1))
         return pd.DataFrame({"id": head["ids"], "n_tokens": tokens, "n_known": out[0].astype(np.int64),
                              "train_tokens": trained, "base_score": out[1] - tokens * scale, "score": out[2]})
 
-    partial = packed.groupBy("part").applyInPandas(scored, SUMS)
+    partial = packed.groupBy("part").cogroup(
+        seats.select("part", "taken", "roots").groupBy("part")).applyInPandas(scored, SUMS)
     return partial.groupBy("chunk").applyInPandas(summed, RESULT)
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -96,6 +97,43 @@ def test_seating_keeps_its_books():
         assert (np.add.reduceat(s.size > 0, s.first) == s.tables).all() and s.size.min() >= 0
 
 
+def test_probabilities_of_all_words_add_up_across_parts():
+    """Two parts hold different words; the last word of the second was never learned."""
+    rng = np.random.default_rng(3)
+    parts = []
+    for kinds in (3, 4):
+        count = rng.integers(7, 40, kinds * 2) ** 2 // 40
+        count[-2:] = 0 if kinds == 4 else 5
+        word = np.repeat(np.arange(kinds), 2)
+        parts.append(SimpleNamespace(word=word, context=np.tile([0, 1], kinds), count=count,
+                                     words=np.bincount(word, count, kinds).astype(int)))
+    learned = np.zeros(pitman_yor.CONTEXTS)
+    for p in parts:
+        learned += np.bincount(p.context, p.count, pitman_yor.CONTEXTS)
+    rates = pitman_yor.Rates(512, 400, sum((p.words > 0).sum() for p in parts))
+    seats, taken = [pitman_yor.first_seats(p) for p in parts], []
+
+    def totals():
+        return pitman_yor.Totals(sum(np.array(s["context_tables"]) for s in seats), sum(s["root_total"][0] for s in seats))
+
+    for step in range(6):
+        now = totals()
+        seats = [pitman_yor.sweep(s, now, rates, rng, step >= 3) for s in seats]
+        taken += [totals()] if step >= 3 else []
+    found = [pitman_yor.probabilities(p, s, taken, rates, learned) for p, s in zip(parts, seats)]
+    for context in (0, 1):
+        assert math.isclose(sum(f[p.context == context].sum() for p, f in zip(parts, found)), 1, rel_tol=1e-9)
+
+
+def test_a_sweep_moves_every_customer():
+    """A word with many customers gets many tables at once, not one more for each sweep."""
+    cell = SimpleNamespace(word=np.array([0]), context=np.array([0]), count=np.array([4000]), words=np.array([4000]))
+    seats, rates = pitman_yor.first_seats(cell), pitman_yor.Rates(512, 512, 1)
+    now = pitman_yor.Totals(np.bincount([0], [2000], pitman_yor.CONTEXTS), 1000)
+    seats = pitman_yor.sweep(seats, now, rates, np.random.default_rng(0), False)
+    assert seats["context_tables"][0] > 100
+
+
 def test_number_of_tables_follows_the_process():
     """One dish, with base probability 1: the mean number of tables is known."""
     n, discount, rng = 12, 512, np.random.default_rng(1)
