@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.labels import RESTORE_DAY
 from gridlens.operators import load as L
+from gridlens.operators.parts import in_parts
 from gridlens.schemas import FACT_TABLES, TableSpec
 from gridlens.session import new_work_dir
 from gridlens.sources.store import Store, attach_tables, month_key
@@ -122,7 +123,8 @@ def restore_as_of(tables: dict[str, DataFrame], audit_log: DataFrame, day: dt.da
     cells = L.stage(undone_cells(audit_log, day), f"{work}/cells")
     reports = []
     for name, spec in FACT_TABLES.items():
-        existed = tables[name].where(F.col("loaded_date") <= F.lit(day))
+        existed = in_parts(tables[name].where(F.col("loaded_date") <= F.lit(day)), "id",
+                           most=tables[name].count())
         restored_table(existed, cells, spec).write.parquet(f"{work}/restored/{name}")
         reports.append(cells.where(F.col("table_name") == name).join(
             existed.select(F.col("id").alias("row_id")), "row_id", "left_semi"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.operators import parts
 from gridlens.plans.maintenance import deduplicate_store, restore_as_of
 from gridlens.schemas import AUDIT_LOG_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
@@ -75,3 +76,18 @@ def test_a_past_state_undoes_later_changes(spark, changed):
         (1, 7, dt.date(2026, 1, 5), " Then ", None), (2, 7, dt.date(2026, 1, 6), "b", 125.0)]
     prices = tables["prices"].where(F.col("loaded_date") <= dt.date(2026, 3, 15))
     assert spark.read.parquet(f"{work}/restored/prices").exceptAll(prices).count() == 0
+
+
+def test_restored_rows_are_written_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_ROWS", 10)
+    day = dt.date(2025, 1, 1)
+    rows = [(i, 7, day, "Wind", float(i), None, day, "06:00:00") for i in range(100)]
+    tables = {n: spark.createDataFrame([], s.schema) for n, s in FACT_TABLES.items()}
+    tables["generation"] = spark.createDataFrame(rows, FACT_TABLES["generation"].schema).coalesce(1)
+    log = spark.createDataFrame([(1, "generation", 3, "value_mwh", "5.5", "3.0", day + dt.timedelta(1), "06:00:00")],
+                                AUDIT_LOG_SCHEMA)
+    work = new_work_dir(spark, "test-parts")
+    assert restore_as_of(tables, log, day, work).count() == 1
+    restored = spark.read.parquet(f"{work}/restored/generation")
+    assert len(restored.inputFiles()) > 5
+    assert {r.id: r.value_mwh for r in restored.collect()} == {i: 5.5 if i == 3 else float(i) for i in range(100)}
