@@ -17,6 +17,9 @@ MOST_PARTS = 200
 
 def in_parts(rows: DataFrame, *key: str, most: int | None = None) -> DataFrame:
     """The rows dealt by key, about PART_ROWS to a part. `most` is a number that they
-    don't exceed, if known; else they are counted, which costs little for a file."""
+    don't exceed, if known; else they are counted, which costs little for a file.
+
+    There are two parts at least: a union of tables with one part each is a single
+    task, which would keep the keys of all these tables at once."""
     count = rows.count() if most is None else most
-    return rows.repartition(min(MOST_PARTS, count // PART_ROWS + 1), *key)
+    return rows.repartition(max(2, min(MOST_PARTS, count // PART_ROWS + 1)), *key)

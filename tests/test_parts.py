@@ -31,3 +31,11 @@ def test_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
     found = duplicate_key_counts(tables)
     assert 14 in _parts_of(found)
     assert [tuple(r)[1:] for r in found.collect() if r.table_name == "prices"] == [(1200, 100, 100)]
+
+
+def test_small_tables_are_not_counted_in_one_task(spark):
+    tables = {n: spark.createDataFrame([], s.schema) for n, s in FACT_TABLES.items()} | {"prices": _prices(spark)}
+    found = duplicate_key_counts(tables)
+    assert _parts_of(found) == [2] * 5
+    assert sorted(tuple(r) for r in found.collect() if r.table_name != "prices") == [
+        (n, 0, 0, 0) for n in sorted(FACT_TABLES) if n != "prices"]
