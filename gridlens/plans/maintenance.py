@@ -6,12 +6,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.labels import RESTORE_DAY
 from gridlens.operators import load as L
-from gridlens.operators.parts import in_parts
+from gridlens.operators.parts import PART_ROWS, in_parts
 from gridlens.schemas import FACT_TABLES, TableSpec
 from gridlens.session import new_work_dir
 from gridlens.sources.store import Store, attach_tables, month_key
@@ -19,46 +20,80 @@ from gridlens.sources.tables import read_facts, read_table
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+#: The folder of removed rows beside those of the months.
+SURPLUS = "surplus"
 
 
 # -- points loaded more than once ----------------------------------------------
 
-def surplus_rows(stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stored rows that a later load of the same natural key replaces, with
-    kept_id and kept_value of the row that stays.
+def _key_number(spec: TableSpec) -> Column:
+    """A number that rows with the same natural key share. A row with a null in
+    its key has its own."""
+    return F.xxhash64(*spec.natural_key, _alone(spec))
 
-    Keys are counted with a mergeable aggregate, so only keys that repeat are
-    joined back to the rows. A row with a null in its key is never surplus.
+
+def _alone(spec: TableSpec) -> Column:
+    """The id of a row with a null in its natural key, else null."""
+    return F.when(reduce(Column.__or__, [F.col(c).isNull() for c in spec.natural_key]), F.col("id"))
+
+
+def repeating_months(stored: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """The months that hold a natural key more than once, with their numbers of rows.
+
+    Only a number for each key is compared. Two keys can share one, so a month
+    may be named in vain, but none is missed.
+    """
+    keys = stored.select("day", _key_number(spec).alias("key"), _alone(spec).isNull().alias("whole"))
+    months = (in_parts(keys, "key", most=stored.count()).groupBy("day", "key", "whole")
+              .agg(F.count(F.lit(1)).alias("n")).groupBy("day")
+              .agg(F.sum("n").alias("rows"), F.max(F.col("whole") & (F.col("n") > 1)).alias("repeats"))
+              .groupBy(month_key(spec.name).alias("month"))
+              .agg(F.sum("rows").alias("rows"), F.max("repeats").alias("repeats")))
+    return {r["month"]: r["rows"] for r in months.where("repeats").collect()}
+
+
+def with_kept(stored: DataFrame, spec: TableSpec, months: dict[str, int]) -> DataFrame:
+    """Stored rows of these months with kept_id and kept_value of the last loaded row of
+    their natural key, which is the row itself if there is a null in its key.
+
+    One shuffle brings equal keys together and leaves few months to a task, so
+    that the rows can be written by month from there.
     """
-    key = list(spec.natural_key)
-    last = F.max(F.struct("loaded_date", "loaded_time", "id", spec.measure))
-    repeated = (stored.dropna(subset=key).groupBy(*key)
-                .agg(F.count(F.lit(1)).alias("_n"), last.alias("_last")).where("_n > 1")
-                .select(*key, F.col("_last.id").alias("kept_id"),
-                        F.col(f"_last.{spec.measure}").alias("kept_value")))
-    return (stored.join(repeated, key).where("id != kept_id")
-            .select(*spec.columns, "kept_id", "kept_value"))
+    shares = max(months.values()) * 4 // PART_ROWS + 1
+    dealt = in_parts(
+        stored.withColumns({"_month": month_key(spec.name), "_share": F.pmod(_key_number(spec), F.lit(shares)),
+                            "_alone": _alone(spec)}), "_month", "_share", most=sum(months.values()))
+    last_first = Window.partitionBy("_month", "_share", *spec.natural_key, "_alone").orderBy(
+        *[F.desc(c) for c in ("loaded_date", "loaded_time", "id", spec.measure)])
+    return dealt.withColumns({"kept_id": F.first("id").over(last_first),
+                              "kept_value": F.first(spec.measure).over(last_first)})
 
 
 def deduplicate_store(store: Store, work: str) -> DataFrame:
     """Keep only the last loaded row of each natural key in all five tables.
 
-    The removed rows are written with all their columns to `work`/removed/<table>
-    first; then the months that held them are rewritten and published together.
-    Returns one row per removed row.
+    Months that hold a repeated key are written anew, and their surplus rows apart;
+    these go with all their columns to `work`/removed/<table> before all months are
+    published together. Returns one row per removed row.
     """
     version = store.manifest()["version"]
     replaced, removed = {}, []
     for name, spec in FACT_TABLES.items():
-        surplus = L.stage(surplus_rows(store.read(name), spec), f"{work}/removed/{name}")
+        months = repeating_months(store.read(name), spec)
+        folders = {}
+        if months:
+            rows = with_kept(store.read(name, months), spec, months)
+            folders = store.write_months(
+                name, rows, F.when(F.col("id") != F.col("kept_id"), SURPLUS).otherwise(F.col("_month")),
+                dealt=True, more=["kept_id", "kept_value"])
+            replaced[name] = {m: folders.get(m) for m in months}
+        schema = T.StructType([*spec.schema, T.StructField("kept_id", T.LongType()),
+                               T.StructField("kept_value", T.DoubleType())])
+        surplus = L.stage(store.spark.read.schema(schema).parquet(folders[SURPLUS]) if SURPLUS in folders
+                          else store.spark.createDataFrame([], schema), f"{work}/removed/{name}")
         removed.append(surplus.select(
             F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "kept_id",
             F.col(spec.measure).alias("old_value"), "kept_value"))
-        months = [r["m"] for r in surplus.select(month_key(name).alias("m")).distinct().collect()]
-        if months:
-            kept = store.read(name, months).join(surplus.select("id"), "id", "left_anti")
-            folders = store.write_months(name, kept)
-            replaced[name] = {m: folders.get(m) for m in months}
     if replaced:
         store.commit(replaced, {}, base_version=version)
     return reduce(DataFrame.unionByName, removed)

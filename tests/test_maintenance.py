@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.operators import parts
-from gridlens.plans.maintenance import deduplicate_store, restore_as_of
+from gridlens.plans.maintenance import deduplicate_store, repeating_months, restore_as_of, with_kept
 from gridlens.schemas import AUDIT_LOG_SCHEMA, FACT_TABLES
 from gridlens.session import new_work_dir
 from gridlens.sources.store import attach_tables
@@ -40,6 +40,20 @@ def test_only_the_last_loaded_row_of_a_key_stays(spark, odd):
     assert deduplicate_store(store, f"{work}/second").count() == 0
 
 
+def test_equal_keys_meet_in_one_shuffle(spark):
+    """Made-up prices: one key loaded twice in January, none in February, and no key in the last rows."""
+    days = [dt.date(2025, 1, 5)] * 3 + [dt.date(2025, 2, 5)] + [None] * 2
+    rows = spark.createDataFrame([
+        (i, 7, day, "05:00:00" if i != 2 else "06:00:00", "+01:00", "Spot", float(i), dt.date(2025, 3, 1), "06:00:00")
+        for i, day in enumerate(days)], FACT_TABLES["prices"].schema)
+    assert repeating_months(rows, FACT_TABLES["prices"]) == {"2025-01-01": 3}
+    marked = with_kept(rows, FACT_TABLES["prices"], {"2025-01-01": 3})
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert {r.id: (r.kept_id, r.kept_value) for r in marked.collect()} == {
+        i: (1, 1.0) if i == 0 else (i, float(i)) for i in range(6)}
+
+
 @pytest.fixture
 def changed(spark, odd):
     """Three stored demand rows and made-up later changes to them."""
