@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.plans.maintenance import readable
@@ -66,13 +66,18 @@ def row_versions(rows: DataFrame, audit_log: DataFrame) -> DataFrame:
         return F.struct(day.alias("known_from"), until.alias("until"),
                         *[cell(c, t) for c, t in CELLS.items()])
 
-    unchanged = F.array(F.struct(loaded.alias("known_from"), F.lit(None).cast("date").alias("until"), *CELLS))
+    def true_from(name: str) -> Column:
+        own = {"known_from": loaded, "until": F.lit(None).cast("date")}.get(name, F.col(name))
+        return F.when(changes.isNull(), own).otherwise(F.col("version")[name]).alias(name)
+
+    # Most rows never changed; they pass without an array of versions.
     starts = F.when(changes.isNotNull(), F.array_sort(F.array_union(F.array(loaded), F.transform(
         F.filter(changes, lambda c: c["changed"] > loaded), lambda c: c["changed"]))))
     return (rows.join(_changes(audit_log), ["table_name", "id"], "left").withColumn("starts", starts)
-            .withColumn("version", F.explode(F.when(changes.isNull(), unchanged).otherwise(
-                F.transform("starts", lambda day, i: as_of(day, F.get("starts", i + 1))))))
-            .select("table_name", "id", "geo_id", "loaded_date", "loaded_time", "version.*"))
+            .withColumn("version", F.explode_outer(F.when(changes.isNotNull(), F.transform(
+                "starts", lambda day, i: as_of(day, F.get("starts", i + 1))))))
+            .select("table_name", "id", "geo_id", "loaded_date", "loaded_time",
+                    *[true_from(c) for c in ("known_from", "until", *CELLS)]))
 
 
 def known_values(tables: dict[str, DataFrame], audit_log: DataFrame) -> DataFrame:
@@ -90,12 +95,18 @@ def known_values(tables: dict[str, DataFrame], audit_log: DataFrame) -> DataFram
              & ((F.col("table_name") != "prices")
                 | (F.col("local_time").isNotNull() & F.col("utc_offset").isNotNull())))
     # Of rows with the same span only the top one matters, so a figure's versions
-    # are bounded by the calendar. One shuffle serves both groupings.
+    # are bounded by the calendar. One shuffle and one sort serve both steps. A number for
+    # each figure comes first, as rows sort faster by it than by texts that are mostly alike.
+    span = Window.partitionBy("figure", *FIGURE, "known_from", "until").orderBy(
+        *[F.desc(c) for c in ("loaded_date", "loaded_time", "id", "value")])
+    own = Window.partitionBy("figure", *FIGURE).orderBy("known_from", "until")
+    version = F.struct(F.struct("loaded_date", "loaded_time", "id", "value").alias("top"), "known_from", "until")
     versions = (row_versions(rows, audit_log).where(named).repartition(*FIGURE)
-                .groupBy(*FIGURE, "known_from", "until")
-                .agg(F.max(F.struct("loaded_date", "loaded_time", "id", "value")).alias("top"))
-                .groupBy(*FIGURE)
-                .agg(F.collect_list(F.struct("top", "known_from", "until")).alias("versions")))
+                .withColumn("figure", F.xxhash64(*FIGURE))
+                .withColumn("place", F.row_number().over(span)).where("place = 1")
+                .select(*FIGURE, F.row_number().over(own).alias("nth"), F.collect_list(version).over(
+                    own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("versions"))
+                .where("nth = 1"))
 
     def holder(day: Column) -> Column:
         """The last loaded version that is true on a day, if any."""
@@ -107,16 +118,22 @@ def known_values(tables: dict[str, DataFrame], audit_log: DataFrame) -> DataFram
         return (i == 0) | ~state["top"]["value"].eqNullSafe(last["top"]["value"]) | (
             state["top"].isNull() != last["top"].isNull())
 
-    days = F.array_sort(F.array_distinct(F.array_compact(F.concat(
-        F.transform("versions", lambda v: v["known_from"]), F.transform("versions", lambda v: v["until"])))))
-    period = F.explode(F.transform("turns", lambda s, i: F.struct(
+    # Most figures have a single version, which is their only period.
+    single, only = F.size("versions") == 1, F.get("versions", F.lit(0))
+    days = F.when(~single, F.array_sort(F.array_distinct(F.array_compact(F.concat(
+        F.transform("versions", lambda v: v["known_from"]), F.transform("versions", lambda v: v["until"]))))))
+    period = F.explode_outer(F.transform("turns", lambda s, i: F.struct(
         s["day"].alias("known_from"), F.get("turns", i + 1)["day"].alias("until"), s["top"].alias("top"))))
+
+    def of_period(name: str) -> Column:
+        return F.when(single, only[name]).otherwise(F.col("period")[name])
+
     return (versions
             .withColumn("states", F.transform(days, lambda d: F.struct(d.alias("day"), holder(d).alias("top"))))
             .withColumn("turns", F.filter("states", turns))
-            .select(*FIGURE, period.alias("period")).where("period.top IS NOT NULL")
-            .select(*FIGURE, "period.top.value", "period.known_from",
-                    F.date_sub("period.until", 1).alias("known_to")))
+            .withColumn("period", period).where(of_period("top").isNotNull())
+            .select(*FIGURE, of_period("top")["value"].alias("value"), of_period("known_from").alias("known_from"),
+                    F.date_sub(of_period("until"), 1).alias("known_to")))
 
 
 def run_known_values(spark: SparkSession, root: str) -> DataFrame:

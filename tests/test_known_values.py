@@ -94,3 +94,10 @@ def test_corrected_and_reloaded_figures(spark, odd):
     assert [(k[1].day, *rest) for _, k, *rest in got] == [
         (1, 4.0, day(1), day(2)), (1, 5.0, day(3), day(8)), (1, 8.0, day(9), None),
         (2, None, day(1), None), (3, 1.0, day(2), day(5)), (4, 1.0, day(6), None)]
+
+
+def test_figures_are_sorted_once(spark, odd):
+    """Laying the versions of a figure over each other needs one sort, which starts with its number."""
+    found = known_values(read_facts(spark, odd), read_table(spark, odd, "audit_log"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [figure#") == plan.count("Sort [") - plan.count("Sort [table_name#") == 1
