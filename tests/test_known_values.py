@@ -96,8 +96,16 @@ def test_corrected_and_reloaded_figures(spark, odd):
         (2, None, day(1), None), (3, 1.0, day(2), day(5)), (4, 1.0, day(6), None)]
 
 
-def test_figures_are_sorted_once(spark, odd):
-    """Laying the versions of a figure over each other needs one sort, which starts with its number."""
-    found = known_values(read_facts(spark, odd), read_table(spark, odd, "audit_log"))
+def test_figures_are_sorted_once(spark):
+    """Laying the versions of a figure over each other needs one sort, which starts with its number.
+    The row and its change are made up."""
+    day = dt.date(2026, 3, 1)
+    tables = {n: spark.createDataFrame([], s.schema) for n, s in FACT_TABLES.items()} | {
+        "demand": spark.createDataFrame([(1, 7, day, "a", 5.0, day, "06:00:00")], FACT_TABLES["demand"].schema)}
+    audit = spark.createDataFrame([(1, "demand", 1, "value_mwh", "4.0", "5.0", day + dt.timedelta(2), "05:00:00")],
+                                  AUDIT_LOG_SCHEMA)
+    found = known_values(tables, audit)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [figure#") == plan.count("Sort [") - plan.count("Sort [table_name#") == 1
+    assert [(r.value, r.known_from.day, r.known_to and r.known_to.day) for r in found.orderBy("known_from").collect()] == [
+        (4.0, 1, 2), (5.0, 3, None)]
