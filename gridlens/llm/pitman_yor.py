@@ -39,12 +39,15 @@ TURNS = 4
 PACKED = ("part long, chunk long, names binary, each binary, context binary, doc binary, n binary, "
           "learned binary, ids array<long>, tokens array<long>")
 STATS = ("context_words", "once_twice")
-#: Who sits where in one part: its learned cells and their tables, the root restaurant's,
-#: what the samples so far add up to, and what other parts need to know.
-SEATS = ("part long, word binary, context binary, count binary, kinds long, tables binary, sizes binary, "
+#: Who sits where in one part: the cells with several customers and their tables, how many
+#: customers are alone in a cell of each context, the root restaurant's tables, what the samples
+#: so far add up to, and what other parts need to know.
+SEATS = ("part long, word binary, context binary, alone binary, kinds long, tables binary, sizes binary, "
          "root_tables binary, root_sizes binary, taken binary, roots binary, "
          "context_tables array<long>, root_total array<long>")
-SEAT_COLUMNS = [c.split()[0] for c in SEATS.split(", ")]
+#: What no sweep changes, and all that the next sweep needs.
+FIXED = ("word", "context", "alone", "kinds")
+SEAT_COLUMNS = [c.split()[0] for c in SEATS.split(", ") if "array" not in c]
 
 #: What one part adds to the documents of one chunk: which it touches, and sums for them.
 SUMS = ("chunk long, used binary, known binary, base binary, score binary, ids array<long>, "
@@ -59,6 +62,16 @@ def _numbers(data: bytes, kind: type = np.uint32) -> np.ndarray:
     return np.frombuffer(data, kind)
 
 
+def _stored(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed, as the seats of many parts may reach a task at once."""
+    data = _bytes(values)
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    return _numbers(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"))
+
+
 def _marks(data: bytes) -> np.ndarray:
     """Flags packed by np.packbits."""
     return np.unpackbits(np.frombuffer(data, np.uint8)).astype(bool)
@@ -70,26 +83,29 @@ def _deal(parts: int):
         table, task, number = byte_table(), TaskContext.get().partitionId(), 0
         for chunk in chunks(batches, "text"):
             places, words = encode(chunk.column("text"), table)
-            hashes = pd.util.hash_array(np.array(words.to_pylist(), object), categorize=False)
+            words = words.to_numpy(zero_copy_only=False)
+            hashes = pd.util.hash_array(words, categorize=False)
             ends = places == 0
             doc = np.cumsum(ends) - ends
             context = (hashes % np.uint64(CONTEXTS)).astype(np.int64)[np.append(0, places[:-1])]
+            # Words are numbered part by part, so that one sort also deals them.
+            part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            words, part, number_of = words[order], part[order], np.argsort(order)
             # Equal words in equal contexts of one document travel once.
-            key, n = np.unique((places.astype(np.int64) * CONTEXTS + context) * len(chunk) + doc, return_counts=True)
-            place, context, doc = key // len(chunk) // CONTEXTS, key // len(chunk) % CONTEXTS, key % len(chunk)
-            part = (hashes >> np.uint64(20)) % np.uint64(parts)
-            order = np.argsort(part[place], kind="stable")
-            place, context, doc, n = place[order], context[order], doc[order], n[order]
-            own = part[place].astype(np.int64)
-            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            key, n = np.unique((number_of[places] * CONTEXTS + context) * len(chunk) + doc, return_counts=True)
+            cell, doc = np.divmod(key, len(chunk))
+            word, context = cell // CONTEXTS, cell % CONTEXTS
+            each = np.bincount(word, minlength=len(words))
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            entries = np.append(0, np.cumsum(each))
             learned = np.packbits(chunk.column("learn").to_numpy(zero_copy_only=False).astype(bool)).tobytes()
             name, rows = task << 32 | number, []
-            for a, b in zip(starts, [*starts[1:], len(own)]):
-                used, each = np.unique(place[a:b], return_counts=True)
-                first = a == 0
+            for low, high in zip(starts, [*starts[1:], len(words)]):
+                a, b, first = entries[low], entries[high], low == 0
                 rows.append({
-                    "part": int(own[a]), "chunk": name, "names": b" ".join(words.take(pa.array(used)).to_pylist()),
-                    "each": _bytes(each), "context": _bytes(context[a:b], np.uint16), "doc": _bytes(doc[a:b], np.uint16),
+                    "part": int(part[low]), "chunk": name, "names": b" ".join(words[low:high]),
+                    "each": _bytes(each[low:high]), "context": _bytes(context[a:b], np.uint16), "doc": _bytes(doc[a:b], np.uint16),
                     "n": _bytes(n[a:b]), "learned": learned,
                     "ids": chunk.column("id").to_pylist() if first else None,
                     "tokens": np.bincount(np.cumsum(ends) - ends, minlength=len(chunk)).tolist() if first else None})
@@ -142,8 +158,8 @@ class _Part:
 
 
 class Seating:
-    """Customers at tables, for many dishes at once. A dish has a place for each table
-    that it may need.
+    """Customers at tables, for many dishes at once. A dish has a place for each of its
+    tables, and gets more as tables open.
 
     Customers of a dish who move together are picked at even distances from a random
     start. So many of them as fall to each table follow from its bounds alone, and the
@@ -157,59 +173,80 @@ class Seating:
         self.size[self.first[customers > 0]] = customers[customers > 0]
 
     @classmethod
-    def of(cls, room: np.ndarray, tables: np.ndarray, sizes: np.ndarray) -> Seating:
+    def of(cls, tables: np.ndarray, sizes: np.ndarray) -> Seating:
         """Customers at tables of these sizes, given dish by dish."""
-        seats, tables = cls(room.astype(np.int64), np.zeros(len(room), np.int64)), tables.astype(np.int64)
-        dish = np.repeat(np.arange(len(room)), tables)
-        seats.size[seats.first[dish] + np.arange(len(dish)) - (np.cumsum(tables) - tables)[dish]] = sizes
-        seats.customers, seats.tables = np.bincount(dish, sizes, len(room)).astype(np.int64), tables
+        tables = tables.astype(np.int64)
+        seats = cls(tables, np.zeros_like(tables))
+        seats.size, seats.tables = sizes.astype(np.int64), tables
+        seats.customers = np.bincount(seats.dish, sizes, len(tables)).astype(np.int64)
         return seats
 
-    def with_room(self, more: np.ndarray) -> Seating:
-        """The same tables, with places for so many more of each dish."""
-        return Seating.of(self.tables + more, self.tables, self.size[self.size > 0])
-
-    def _within(self, values: np.ndarray) -> np.ndarray:
-        """Running sums of each dish's places."""
-        ends = np.cumsum(values)
-        before = np.append(0, ends)[self.first]
-        return ends - before[self.dish]
-
-    def _picked(self, weight: np.ndarray, total: np.ndarray, times: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """How many of each dish's picks fall to each place, by weight out of the total."""
-        step, start = times / np.maximum(total, 1), rng.random(len(times))
-        ends = self._within(weight)
-        below = np.clip(np.ceil(ends * step[self.dish] - start[self.dish]), 0, times[self.dish]).astype(np.int64)
-        below[ends == total[self.dish]] = times[self.dish[ends == total[self.dish]]]
-        picked = np.diff(below, prepend=0)
-        occupied = self.first[self.first < np.append(self.first[1:], len(self.size))]
-        picked[occupied] = below[occupied]
+    def tidy(self) -> None:
+        """Drop the places without a table."""
+        held = self.size > 0
+        self.size, self.dish = self.size[held], self.dish[held]
+        self.first = np.cumsum(self.tables) - self.tables
+
+    def _add_places(self, more: np.ndarray) -> None:
+        """Give each dish so many more places, after those it has."""
+        new = np.repeat(np.arange(len(more)), more)
+        at = np.append(self.first[1:], len(self.size))[new]
+        self.size, self.dish = np.insert(self.size, at, 0), np.insert(self.dish, at, new)
+        self.first = self.first + np.cumsum(more) - more
+
+    def _picked(self, at: np.ndarray, weight: np.ndarray, total: np.ndarray, times: np.ndarray,
+                rng: np.random.Generator) -> np.ndarray:
+        """How many of each dish's picks fall to each of its places at, by weight out of the total."""
+        step, start, dish = times / np.maximum(total, 1), rng.random(len(times)), self.dish[at]
+        opens = np.flatnonzero(np.append(True, dish[1:] != dish[:-1])[:len(dish)])
+        ends, before = np.cumsum(weight), np.zeros(len(times), np.int64)
+        before[dish[opens]] = np.append(0, ends)[opens]
+        ends -= before[dish]
+        below, most = ends * step[dish] - start[dish], times.astype(float)[dish]
+        np.minimum(np.ceil(below, out=below), most, out=below)
+        np.copyto(below, most, where=ends == total[dish])
+        below = below.astype(np.int64)
+        picked = below.copy()
+        picked[1:] -= below[:-1]
+        picked[opens] = below[opens]
         return picked
 
-    def leave(self, dish: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """Take away one random customer for each of the dishes, different ones where a
-        dish repeats. Returns the number of tables closed for every dish."""
-        times = np.bincount(dish, minlength=len(self.first))
-        gone = self._picked(self.size, self.customers, times, rng)
-        self.size -= gone
-        closed = np.bincount(self.dish[(gone > 0) & (self.size == 0)], minlength=len(times))
+    def _moved(self, dish: np.ndarray, each: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """How many customers of every dish move, and the places of the dishes that have some."""
+        times = np.bincount(dish, each, len(self.first)).astype(np.int64)
+        return times, np.flatnonzero((times > 0)[self.dish])
+
+    def leave(self, dish: np.ndarray, rng: np.random.Generator, each: np.ndarray | None = None) -> np.ndarray:
+        """Take away one random customer for each of the dishes, or so many as each says,
+        different ones where a dish repeats. Returns the number of tables closed for every dish."""
+        times, at = self._moved(dish, each)
+        size = self.size[at]
+        gone = self._picked(at, size, self.customers, times, rng)
+        self.size[at] = size - gone
+        closed = np.bincount(self.dish[at[(gone > 0) & (gone == size)]], minlength=len(times))
         self.customers -= times
         self.tables -= closed
         return closed
 
-    def enter(self, dish: np.ndarray, fresh: np.ndarray, discount: int, rng: np.random.Generator) -> np.ndarray:
-        """Seat one customer for each of the dishes: at a new table with weight fresh, at an
-        old one with its size less the discount. Returns the number of tables opened for
-        every dish."""
-        times, new = np.bincount(dish, minlength=len(self.first)), np.zeros(len(self.first))
+    def enter(self, dish: np.ndarray, fresh: np.ndarray, discount: int, rng: np.random.Generator,
+              each: np.ndarray | None = None) -> np.ndarray:
+        """Seat one customer for each of the dishes, or so many as each says: at a new table
+        with weight fresh, at an old one with its size less the discount. Returns the number
+        of tables opened for every dish."""
+        (times, at), new = self._moved(dish, each), np.zeros(len(self.first))
         new[dish] = fresh
-        weight = self.size * PARTS - discount * (self.size > 0)
-        joined = self._picked(weight, self.customers * PARTS - discount * self.tables + new * PARTS, times, rng)
-        opened = times - np.bincount(self.dish, joined, len(times)).astype(np.int64)
+        size = self.size[at]
+        total = self.customers * PARTS - discount * self.tables + new * PARTS
+        joined = self._picked(at, size * PARTS - discount * (size > 0), total, times, rng)
+        self.size[at] = size + joined
+        opened = times - np.bincount(self.dish[at], joined, len(times)).astype(np.int64)
         # New tables take the first free places of their dish.
-        free = self.size == 0
-        self.size += joined
-        self.size[free & (self._within(free) <= opened[self.dish])] = 1
+        places = np.bincount(self.dish[self.size == 0], minlength=len(times))
+        self._add_places(np.maximum(opened - places, 0))
+        places = np.maximum(opened, places)
+        free = np.flatnonzero(self.size == 0)
+        own = self.dish[free]
+        self.size[free[np.arange(len(free)) - (np.cumsum(places) - places)[own] < opened[own]]] = 1
         self.customers += times
         self.tables += opened
         return opened
@@ -249,69 +286,64 @@ class Rates(NamedTuple):
 
 
 def _turn(customers: np.ndarray, turn: int) -> np.ndarray:
-    """The dishes of the customers who move in one of the turns. Who sits alone stays."""
+    """How many customers of each dish move in one of the turns. Who sits alone stays."""
     times = (turn + 1) * customers // TURNS - turn * customers // TURNS
-    return np.repeat(np.arange(len(customers)), np.where(customers > 1, times, 0))
+    return np.where(customers > 1, times, 0)
 
 
-def _seats(word, context, count, kinds: int, cells: Seating, root: Seating, taken, roots) -> dict:
-    tables = np.ones(len(count), np.int64)
-    tables[count > 1] = cells.tables
-    return {"word": _bytes(word), "context": _bytes(context, np.uint16), "count": _bytes(count), "kinds": kinds,
-            "tables": _bytes(cells.tables), "sizes": _bytes(cells.size[cells.size > 0]),
-            "root_tables": _bytes(root.tables), "root_sizes": _bytes(root.size[root.size > 0]),
-            "taken": _bytes(taken), "roots": _bytes(roots),
-            "context_tables": np.bincount(context, tables, CONTEXTS).astype(np.int64).tolist(),
-            "root_total": [int(root.tables.sum())]}
+def _seats(cells: Seating, root: Seating, taken: np.ndarray, roots: np.ndarray, fixed: dict) -> dict:
+    """One row of SEATS, from its FIXED columns and who sits where now."""
+    context, alone = _restored(fixed["context"]), _restored(fixed["alone"])
+    return fixed | {
+        "tables": _stored(cells.tables), "sizes": _stored(cells.size),
+        "root_tables": _stored(root.tables), "root_sizes": _stored(root.size),
+        "taken": _stored(taken), "roots": _stored(roots),
+        "context_tables": (alone + np.bincount(context, cells.tables, CONTEXTS).astype(np.int64)).tolist(),
+        "root_total": [int(root.tables.sum())]}
 
 
 def first_seats(part: _Part) -> dict:
     """All customers of a cell at one table, and all of a word in the root restaurant."""
-    held = part.count > 0
-    word, context, count = part.word[held], part.context[held], part.count[held]
-    kinds = len(part.words)
-    own = np.bincount(word, minlength=kinds)
-    return _seats(word, context, count, kinds, Seating(np.ones_like(count[count > 1]), count[count > 1]), Seating((own > 0).astype(np.int64), own),
-                  np.zeros(len(count)), np.zeros(0))
+    # A customer alone in a cell always sits alone; only the others ever move.
+    moving, count = part.count > 1, part.count[part.count > 1]
+    own = np.bincount(part.word[part.count > 0], minlength=len(part.words))
+    fixed = {"word": _stored(part.word[moving]), "context": _stored(part.context[moving]),
+             "kinds": len(part.words),
+             "alone": _stored(np.bincount(part.context[part.count == 1], minlength=CONTEXTS))}
+    return _seats(Seating(np.ones_like(count), count), Seating((own > 0).astype(np.int64), own),
+                  np.zeros(len(count)), np.zeros(0), fixed)
 
 
 def sweep(seats: dict, totals: Totals, rates: Rates, rng: np.random.Generator, sample: bool) -> dict:
     """Seat every customer of a part again, and keep the result as a sample if asked to."""
-    word, count, kinds = _numbers(seats["word"]), _numbers(seats["count"]).astype(np.int64), seats["kinds"]
-    context = _numbers(seats["context"], np.uint16)
-    # A customer alone in a cell always sits alone; only the others move.
-    moving = np.flatnonzero(count > 1)
-    own, place = word[moving], context[moving]
-    tables, root_tables = _numbers(seats["tables"]), _numbers(seats["root_tables"])
-    cells = Seating.of(tables, tables, _numbers(seats["sizes"]))
-    root = Seating.of(root_tables, root_tables, _numbers(seats["root_sizes"]))
-    weight = rates.root_weight(totals)
+    own, place = _restored(seats["word"]), _restored(seats["context"])
+    cells = Seating.of(_restored(seats["tables"]), _restored(seats["sizes"]))
+    root = Seating.of(_restored(seats["root_tables"]), _restored(seats["root_sizes"]))
+    cell, word = np.arange(len(own)), np.arange(seats["kinds"])
+    backoff, weight = rates.backoff(totals)[place], rates.root_weight(totals)
     for turn in range(TURNS):
-        dish = _turn(cells.customers, turn)
-        times = np.bincount(dish, minlength=len(own))
-        cells = cells.with_room(times)
-        most = np.bincount(own, times, kinds).astype(np.int64)
-        root = root.with_room(most + (root.customers + most) // TURNS + 1)
-        root.leave(np.repeat(own, cells.leave(dish, rng)), rng)
-        fresh = rates.backoff(totals)[place] * rates.parent(root.customers, root.tables, totals)[own]
-        root.enter(np.repeat(own, cells.enter(dish, fresh[dish], rates.inner, rng)), weight, rates.outer, rng)
+        times = _turn(cells.customers, turn)
+        root.leave(own, rng, cells.leave(cell, rng, times))
+        fresh = backoff * rates.parent(root.customers, root.tables, totals)[own]
+        root.enter(own, weight, rates.outer, rng, cells.enter(cell, fresh, rates.inner, rng, times))
         again = _turn(root.customers, turn)
-        root.leave(again, rng)
-        root.enter(again, weight, rates.outer, rng)
-    taken, roots = _numbers(seats["taken"]).astype(np.int64), _numbers(seats["roots"])
+        root.leave(word, rng, again)
+        root.enter(word, weight, rates.outer, rng, again)
+        cells.tidy()
+        root.tidy()
+    taken, roots = _restored(seats["taken"]), _restored(seats["roots"])
     if sample:
-        taken += 1
-        taken[moving] += cells.tables - 1
-        roots = np.concatenate([roots, root.customers, root.tables])
-    return _seats(word, context, count, kinds, cells, root, taken, roots)
+        taken, roots = taken + cells.tables, np.concatenate([roots, root.customers, root.tables])
+    return _seats(cells, root, taken, roots, {c: seats[c] for c in FIXED})
 
 
 def probabilities(part: _Part, seats: dict, samples: list[Totals], rates: Rates,
                   context_words: np.ndarray) -> np.ndarray:
     """The probability of each cell's word in its context, averaged over the samples."""
     mean = part.count.astype(float)
-    mean[part.count > 0] -= rates.inner / PARTS * _numbers(seats["taken"]) / len(samples)
-    roots = _numbers(seats["roots"]).reshape(len(samples), 2, -1).astype(np.int64)
+    mean[part.count == 1] -= rates.inner / PARTS
+    mean[part.count > 1] -= rates.inner / PARTS * _restored(seats["taken"]) / len(samples)
+    roots = _restored(seats["roots"]).reshape(len(samples), 2, -1).astype(np.int64)
     for totals, (customers, tables) in zip(samples, roots):
         parent = rates.parent(customers, tables, totals)
         mean += rates.backoff(totals)[part.context] * parent[part.word] / len(samples)

@@ -134,6 +134,24 @@ def test_a_sweep_moves_every_customer():
     assert seats["context_tables"][0] > 100
 
 
+def test_seating_takes_places_for_tables_not_for_customers():
+    """Many customers move at once, and only the tables that they open need a place."""
+    rng, moved = np.random.default_rng(0), np.zeros(250_000, int)
+    s = pitman_yor.Seating(np.array([1]), np.array([1_000_000]))
+    s.leave(moved, rng)
+    s.enter(moved, np.full(len(moved), 100.0), 512, rng)
+    assert s.size.sum() == 1_000_000 and 20 < s.tables[0] == len(s.size) < 50
+
+
+def test_seats_leave_out_who_never_moves():
+    """Customers alone in their cells take next to no memory from sweep to sweep."""
+    cells = np.arange(100_000)
+    seats = pitman_yor.first_seats(SimpleNamespace(
+        word=cells % 10, context=cells % pitman_yor.CONTEXTS, count=np.ones_like(cells), words=np.full(10, 10_000)))
+    assert sum(seats["context_tables"]) == 100_000
+    assert sum(len(v) for v in seats.values() if isinstance(v, bytes)) < 100_000
+
+
 def test_number_of_tables_follows_the_process():
     """One dish, with base probability 1: the mean number of tables is known."""
     n, discount, rng = 12, 512, np.random.default_rng(1)
